@@ -69,9 +69,17 @@ def sequence_number(
     )
     before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    numbered = tagged.join(bounded_broadcast(offsets), ["__slice", *keys], "inner")
+    # Keys are matched null-safely: a NULL key is a group of its own.
+    right = bounded_broadcast(offsets.select(
+        F.col("__slice").alias("__r_slice"), *[F.col(k).alias(f"__r_{k}") for k in keys], "__first", "__offset"
+    ))
+    cond = F.col("__slice") == F.col("__r_slice")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+    numbered = tagged.join(right, cond, "inner")
     seq = F.col("__offset") + F.col("__pos") - F.col("__first") + 1
-    return numbered.withColumn(name, seq).drop("__slice", "__pos", "__first", "__offset")
+    helpers = ["__slice", "__pos", "__first", "__offset", "__r_slice", *[f"__r_{k}" for k in keys]]
+    return numbered.withColumn(name, seq).drop(*helpers)
 
 
 def centered_moving_average(
