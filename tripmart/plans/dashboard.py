@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import hour_of_day, share_label
-from tripmart.operators.aggregates import count_and_total, max_value, percent_of_total
+from tripmart.operators.aggregates import count_and_total, group_totals, max_value, percent_of_total
 from tripmart.operators.stats import correlation_matrix, ols_fit, ols_trendline
 from tripmart.operators.windows import centered_moving_average
 
@@ -58,7 +58,7 @@ def hour_of_day_profile(series: DataFrame) -> DataFrame:
 def borough_share(daily_series: DataFrame) -> DataFrame:
     """Month total per pickup borough with its percentage of all trips and a display label,
     in ascending total (ties by borough)."""
-    totals = daily_series.groupBy("pickup_borough").agg(F.sum("total_trips").alias("total_trips"))
+    totals = group_totals(daily_series, ["pickup_borough"], "total_trips")
     shared = percent_of_total(totals, "total_trips")
     return shared.withColumn("label", share_label("total_trips", "percentage"))
 

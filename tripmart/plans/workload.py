@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.filters import drop_incomplete
 from tripmart.operators.joins import DIMENSION_BROADCAST_ROWS, SERIES_BROADCAST_ROWS, has_at_most
@@ -74,7 +75,9 @@ class Workload:
 
     @cached_property
     def zones_small(self) -> bool:
-        return has_at_most(self.zone_dim, DIMENSION_BROADCAST_ROWS)
+        """The zone dimension has at most as many rows as the raw lookup, whose count Spark
+        reads from the Parquet footers; bounding the raw rows bounds the dimension."""
+        return has_at_most(self.raw_zones, DIMENSION_BROADCAST_ROWS)
 
     @cached_property
     def bronze_weather(self) -> DataFrame:
@@ -86,7 +89,10 @@ class Workload:
 
     @cached_property
     def weather_small(self) -> bool:
-        return has_at_most(self.hourly_weather, SERIES_BROADCAST_ROWS)
+        """The hourly series has at most one row per landed time element; counting the
+        elements needs no shuffle."""
+        elements = self.raw_weather.select(F.explode("hourly.time"))
+        return has_at_most(elements, SERIES_BROADCAST_ROWS)
 
     def enriched(self, weather_tz: str | None = None) -> DataFrame:
         return S.enriched_trips(
