@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import bounded_broadcast
+from tripmart.session import shared_dir
 
 ColumnOrName = Column | str
 
@@ -63,6 +64,7 @@ def sequence_number(
     tagged = ranged.withColumn("__rowid", rowid).withColumns(
         {"__slice": F.shiftright("__rowid", 33), "__pos": F.col("__rowid").bitwiseAND((1 << 33) - 1)}
     ).drop("__rowid")
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder
     tagged = tagged.checkpoint(eager=True)
     slices = tagged.groupBy("__slice", *keys).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import clock_literal, trunc_day
 from tripmart.operators.duplicates import duplicate_profile
+from tripmart.operators.filters import in_time_range
+from tripmart.operators.joins import SERIES_BROADCAST_ROWS
 from tripmart.plans.bronze import PERIOD_END, PERIOD_START
 from tripmart.sources.files import TRIP_SCHEMA
 
@@ -37,10 +39,21 @@ def weather_coverage(hourly: DataFrame, start=PERIOD_START, end=PERIOD_END) -> D
     return joined.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def _hours_in(start, end) -> int:
+    span = dt.datetime.fromisoformat(str(end)) - dt.datetime.fromisoformat(str(start))
+    return int(span.total_seconds() // 3600)
+
+
 def hourly_trip_gaps(hourly: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
-    """Hours of the period with no cleaned trip: the holes in the gold hourly table."""
+    """Hours of the period with no cleaned trip: the holes in the gold hourly table.
+
+    `hourly` has one row per hour, so its rows inside the period are bounded by the period's
+    hour count; within the broadcast bound they are shipped to every task."""
     hours = _calendar(hourly.sparkSession, start, end, "1 hour", "hour")
-    return hours.join(hourly.select("hour"), "hour", "left_anti")
+    present = hourly.select("hour").where(in_time_range("hour", start, end))
+    if _hours_in(start, end) <= SERIES_BROADCAST_ROWS:
+        present = F.broadcast(present)
+    return hours.join(present, "hour", "left_anti")
 
 
 def trip_record_duplicates(trips: DataFrame) -> DataFrame:

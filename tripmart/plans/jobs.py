@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.ordering import sort_ascending
 from tripmart.plans import analytics as A
 from tripmart.plans import audits as U
 from tripmart.plans import bronze as B
@@ -163,15 +164,15 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard --------------------------------------------------------------------------------
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _work(spark, data_dir).hourly_series.orderBy("hour")
+    return _work(spark, data_dir).hourly_series.transform(sort_ascending, "hour")
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _work(spark, data_dir).daily_series.orderBy("day", "pickup_borough")
+    return _work(spark, data_dir).daily_series.transform(sort_ascending, "day", "pickup_borough")
 
 
 def hourly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.hourly_moving_average(_work(spark, data_dir).hourly_series).orderBy("hour")
+    return sort_ascending(D.hourly_moving_average(_work(spark, data_dir).hourly_series), "hour")
 
 
 def hourly_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,15 +188,15 @@ def trips_precipitation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_temperature_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.trips_temperature_trendline(_work(spark, data_dir).hourly_series).orderBy("hour")
+    return sort_ascending(D.trips_temperature_trendline(_work(spark, data_dir).hourly_series), "hour")
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.hour_of_day_profile(_work(spark, data_dir).hourly_series).orderBy("hour_of_day")
+    return sort_ascending(D.hour_of_day_profile(_work(spark, data_dir).hourly_series), "hour_of_day")
 
 
 def borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.borough_share(_work(spark, data_dir).daily_series).orderBy("total_trips", "pickup_borough")
+    return sort_ascending(D.borough_share(_work(spark, data_dir).daily_series), "total_trips", "pickup_borough")
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tripmart.functions import trunc_hour
 from tripmart.plans import gold as G
 from tripmart.plans import silver as S
 from tripmart.plans.workload import Workload
+from tripmart.session import shared_dir
 from tripmart.sources.tables import TableStore
 
 PICKUP = "tpep_pickup_datetime"
@@ -88,6 +89,7 @@ def merge_hourly_load(store: TableStore, work: Workload, load_id: str, layer: st
     touched = new.select(DATE_COL).distinct()
     old = existing.join(touched, DATE_COL, "left_semi")
     # Materialise the merged days so the write no longer reads the table it replaces.
+    shared_dir(work.spark)
     merged = _merge_state(old, new, load_id).checkpoint(eager=True)
     store.overwrite_partitions(merged, layer, name, [DATE_COL])
 
