@@ -41,17 +41,19 @@ def stored_observations(tables: dict[str, DataFrame]) -> DataFrame:
     return B.bronze_weather_from_tables(tables["weather"], children)
 
 
-def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str) -> DataFrame:
-    """Rebuild every layer under `root` and return the stored check report."""
-    store = TableStore(spark, root)
-    work = Workload(spark, inputs)
-    bronze = load_bronze(store, work)
+def build_silver(store: TableStore, bronze: dict[str, DataFrame]) -> DataFrame:
+    """Write silver from the stored bronze tables and return it as stored."""
     hourly = B.hourly_weather(stored_observations(bronze))
     zone_dim = B.zone_dimension(bronze["zones"])
-    silver = store.replace(S.silver_trips(bronze["trips"], zone_dim, hourly), "silver", "trips")
+    return store.replace(S.silver_trips(bronze["trips"], zone_dim, hourly), "silver", "trips")
+
+
+def publish_gold(store: TableStore, bronze_trips: DataFrame, bronze_zones: DataFrame, silver: DataFrame) -> DataFrame:
+    """Run the checks, store the report, and write the gold tables only when silver passes its
+    not-null checks. Returns the stored report."""
     report = stack_checks(
-        check_trip_distance(bronze["trips"]),
-        check_unique(bronze["zones"], "LocationID", "zone_ids_unique"),
+        check_trip_distance(bronze_trips),
+        check_unique(bronze_zones, "LocationID", "zone_ids_unique"),
         check_silver_not_null(silver),
     )
     report = store.replace(report, "quality", "refresh_report")
@@ -60,3 +62,11 @@ def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str) -> DataFr
     store.replace(G.gold_hourly_metrics(silver), "gold", "hourly_metrics")
     store.replace(G.gold_daily_borough_metrics(silver), "gold", "daily_borough_metrics")
     return report
+
+
+def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str) -> DataFrame:
+    """Rebuild every layer under `root` and return the stored check report."""
+    store = TableStore(spark, root)
+    bronze = load_bronze(store, Workload(spark, inputs))
+    silver = build_silver(store, bronze)
+    return publish_gold(store, bronze["trips"], bronze["zones"], silver)
