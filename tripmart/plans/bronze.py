@@ -23,6 +23,14 @@ PERIOD_END = "2024-02-01 00:00:00"
 
 PICKUP = "tpep_pickup_datetime"
 
+# Partition column of stored trip tables: the pickup's calendar date.
+PICKUP_DATE = "pickup_date"
+
+
+def with_pickup_date(trips: DataFrame) -> DataFrame:
+    """Add the pickup date used to partition stored trip tables."""
+    return trips.withColumn(PICKUP_DATE, F.col(PICKUP).cast("date"))
+
 
 def bronze_trips(trips: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Trip records whose pickup lies in `[start, end)`, all columns, repeats kept."""

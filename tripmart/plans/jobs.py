@@ -38,8 +38,10 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 # Bronze -----------------------------------------------------------------------------------
 
 def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the month's trip records into the bronze trip table."""
-    return _store(spark, "bronze_trips").replace(_work(spark, data_dir).bronze_trips, "bronze", "trips")
+    """Load the month's trip records into the bronze trip table, partitioned by pickup date."""
+    trips = B.with_pickup_date(_work(spark, data_dir).bronze_trips)
+    stored = _store(spark, "bronze_trips").replace(trips, "bronze", "trips", partition_by=[B.PICKUP_DATE])
+    return stored.drop(B.PICKUP_DATE)
 
 
 def bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,8 @@ def trips_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver trip table and its not-null check report."""
     work, store = _work(spark, data_dir), _store(spark, "silver_trips")
-    silver = store.replace(work.silver, "silver", "trips")
+    silver = store.replace(B.with_pickup_date(work.silver), "silver", "trips", partition_by=[B.PICKUP_DATE])
+    silver = silver.drop(B.PICKUP_DATE)
     store.replace(Q.check_silver_not_null(silver), "quality", "silver_not_null")
     return silver
 

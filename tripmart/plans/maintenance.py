@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trunc_hour
+from tripmart.plans import bronze as B
 from tripmart.plans import gold as G
 from tripmart.plans import silver as S
 from tripmart.plans.workload import Workload
@@ -21,7 +22,7 @@ from tripmart.session import shared_dir
 from tripmart.sources.tables import TableStore
 
 PICKUP = "tpep_pickup_datetime"
-DATE_COL = "pickup_date"
+DATE_COL = B.PICKUP_DATE
 
 
 # Merging loads into the hourly gold table -------------------------------------------------
@@ -108,13 +109,9 @@ def hourly_from_state(state: DataFrame) -> DataFrame:
 
 # Silver partitioned by pickup day --------------------------------------------------------
 
-def with_pickup_date(silver: DataFrame) -> DataFrame:
-    return silver.withColumn(DATE_COL, F.col(PICKUP).cast("date"))
-
-
 def store_silver_by_day(store: TableStore, work: Workload, layer: str = "silver", name: str = "trips_by_day") -> None:
     """Write the whole silver table partitioned by pickup date."""
-    store.replace(with_pickup_date(work.silver), layer, name, partition_by=[DATE_COL])
+    store.replace(B.with_pickup_date(work.silver), layer, name, partition_by=[DATE_COL])
 
 
 def next_day(day: dt.date) -> dt.date:
@@ -125,7 +122,7 @@ def rerun_silver_days(store: TableStore, work: Workload, days: Sequence[dt.date]
                       layer: str = "silver", name: str = "trips_by_day") -> None:
     """Rebuild silver for `days` only and replace just those days' partitions. Each day reads
     only trips whose pickup lies in it (the predicate reaches the Parquet reader)."""
-    parts = [with_pickup_date(work.with_period(d.isoformat(), next_day(d).isoformat()).silver) for d in days]
+    parts = [B.with_pickup_date(work.with_period(d.isoformat(), next_day(d).isoformat()).silver) for d in days]
     rebuilt = parts[0]
     for part in parts[1:]:
         rebuilt = rebuilt.unionByName(part)

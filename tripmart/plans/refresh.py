@@ -25,8 +25,9 @@ BLOCKING_CHECKS = ["pickup_borough_not_null", "total_amount_not_null"]
 
 def load_bronze(store: TableStore, work: Workload) -> dict[str, DataFrame]:
     """Write the bronze tables and return them as stored."""
+    trips = store.replace(B.with_pickup_date(work.bronze_trips), "bronze", "trips", partition_by=[B.PICKUP_DATE])
     tables = {
-        "trips": store.replace(work.bronze_trips, "bronze", "trips"),
+        "trips": trips.drop(B.PICKUP_DATE),
         "zones": store.replace(work.bronze_zones, "bronze", "zones"),
     }
     for name, df in B.weather_tables(work.raw_weather).items():
@@ -45,7 +46,8 @@ def build_silver(store: TableStore, bronze: dict[str, DataFrame]) -> DataFrame:
     """Write silver from the stored bronze tables and return it as stored."""
     hourly = B.hourly_weather(stored_observations(bronze))
     zone_dim = B.zone_dimension(bronze["zones"])
-    return store.replace(S.silver_trips(bronze["trips"], zone_dim, hourly), "silver", "trips")
+    silver = B.with_pickup_date(S.silver_trips(bronze["trips"], zone_dim, hourly))
+    return store.replace(silver, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
 
 
 def publish_gold(store: TableStore, bronze_trips: DataFrame, bronze_zones: DataFrame, silver: DataFrame) -> DataFrame:
