@@ -61,6 +61,45 @@ def trip_record_duplicates(trips: DataFrame) -> DataFrame:
     return duplicate_profile(trips)
 
 
+# Charge components and fees that make up a trip's total amount.
+AMOUNT_PARTS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "Airport_fee",
+]
+
+# Largest gap between the total and its parts still taken as rounding, in dollars.
+AMOUNT_TOLERANCE = 0.005
+
+
+def fare_component_audit(bronze: DataFrame) -> DataFrame:
+    """Per pickup day: trips, trips with a total, trips whose total differs from the sum of
+    its parts (missing parts count as 0) by more than half a cent, and the largest gap."""
+    parts = F.lit(0.0)
+    for c in AMOUNT_PARTS:
+        parts = parts + F.coalesce(F.col(c), F.lit(0.0))
+    gap = F.abs(F.col("total_amount") - parts)
+    return bronze.groupBy(trunc_day("tpep_pickup_datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("total_amount").alias("trips_with_total"),
+        F.count_if(gap > AMOUNT_TOLERANCE).cast("bigint").alias("mismatched"),
+        F.max(gap).alias("max_gap"),
+    )
+
+
+def trip_duration_profile(silver: DataFrame) -> DataFrame:
+    """Per pickup hour of day: cleaned trips, meters with a non-positive duration, meters
+    running over a day, and the mean duration in minutes of the others (NULL if none)."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    day = 24 * 3600 * 1_000_000
+    plausible = (micros > 0) & (micros <= day)
+    return silver.groupBy(F.hour("tpep_pickup_datetime").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(micros <= 0).cast("bigint").alias("non_positive"),
+        F.count_if(micros > day).cast("bigint").alias("over_day"),
+        (F.avg(F.when(plausible, micros)) / 60_000_000).alias("avg_minutes"),
+    )
+
+
 def period_days(start=PERIOD_START, end=PERIOD_END) -> list[dt.date]:
     """The calendar days of the period, for jobs that work one day at a time."""
     first = dt.datetime.fromisoformat(start).date()
@@ -93,6 +132,27 @@ SELECT hour FROM (
 WHERE hour NOT IN (SELECT hour FROM gold_hourly)
 """
 
+# Sum of the amount parts in the same order as `fare_component_audit` adds them.
+AMOUNT_PARTS_SUM_SQL = "0.0 + " + " + ".join(f'coalesce("{c}", 0.0)' for c in AMOUNT_PARTS)
+
+FARE_COMPONENT_AUDIT_QUERY = f"""
+SELECT CAST(CAST(tpep_pickup_datetime AS DATE) AS TIMESTAMP) AS day, count(*) AS trips,
+       count(total_amount) AS trips_with_total,
+       count(*) FILTER (WHERE abs(total_amount - ({AMOUNT_PARTS_SUM_SQL})) > {AMOUNT_TOLERANCE}) AS mismatched,
+       max(abs(total_amount - ({AMOUNT_PARTS_SUM_SQL}))) AS max_gap
+FROM bronze_trips GROUP BY 1
+"""
+
+TRIP_DURATION_PROFILE_QUERY = """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
+       count(*) FILTER (WHERE date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) <= 0) AS non_positive,
+       count(*) FILTER (WHERE date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) > 86400000000) AS over_day,
+       avg(CASE WHEN date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) > 0
+                 AND date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) <= 86400000000
+            THEN date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) END) / 60000000 AS avg_minutes
+FROM silver_trips GROUP BY 1
+"""
+
 TRIP_RECORD_DUPLICATES_QUERY = f"""
 WITH g AS (SELECT count(*) AS n FROM yellow_trips GROUP BY {', '.join(f'"{c}"' for c in TRIP_SCHEMA.names)})
 SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,

@@ -300,6 +300,14 @@ def trip_record_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.trip_record_duplicates(_work(spark, data_dir).raw_trips)
 
 
+def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.fare_component_audit(_work(spark, data_dir).bronze_trips)
+
+
+def trip_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.trip_duration_profile(_work(spark, data_dir).silver)
+
+
 # Maintenance ------------------------------------------------------------------------------
 
 # The day the partitioned silver table is rebuilt for after its first full write.
