@@ -151,7 +151,7 @@ def zone_daily_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), over the silver, gold and series views.
+# Expected results as DuckDB SQL, over the silver, gold and series views.
 ZONE_HOURLY_METRICS_QUERY = """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, pickup_borough, pickup_zone,
        count(*) AS total_trips, avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance

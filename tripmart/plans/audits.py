@@ -111,7 +111,7 @@ def period_days(start=PERIOD_START, end=PERIOD_END) -> list[dt.date]:
     return days
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 WEATHER_COVERAGE_QUERY = """
 WITH days AS (
   SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-31', INTERVAL 1 DAY)) AS day

@@ -159,7 +159,7 @@ def weather_response_root(responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the bronze tables, as views over the raw tables.
+# Expected results as DuckDB SQL for the bronze tables, as views over the raw tables.
 BRONZE_TRIPS_VIEW = f"""
 SELECT * FROM yellow_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '{PERIOD_START}'

@@ -101,7 +101,7 @@ def stack_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the dashboard, over the gold views.
+# Expected results as DuckDB SQL for the dashboard, over the gold views.
 HOURLY_SERIES_VIEW = """
 SELECT * FROM gold_hourly
 WHERE hour IS NOT NULL AND total_trips IS NOT NULL
@@ -152,7 +152,7 @@ FROM pairs LEFT JOIN c USING (col_x, col_y)
 
 
 def trips_fit_query(x: str) -> str:
-    """Reference SQL of the least-squares fit of total_trips on `x`."""
+    """Expected SQL of the least-squares fit of total_trips on `x`."""
     return f"""
 WITH s AS (
   SELECT count(*) AS n, covar_samp({x}, total_trips) AS sxy, var_samp({x}) AS sxx,

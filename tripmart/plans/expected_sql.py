@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, over the raw tables
+"""Expected SQL (DuckDB dialect) stating what each job returns, over the raw tables
 `yellow_trips`, `zone_lookup` and `weather_responses` registered as views. The tests run it
 with DuckDB and compare the results with the Spark jobs."""
 

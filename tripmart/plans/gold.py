@@ -43,7 +43,7 @@ def gold_daily_borough_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the gold tables, over the silver view.
+# Expected results as DuckDB SQL for the gold tables, over the silver view.
 GOLD_HOURLY_VIEW = """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS total_trips,
        avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance,

@@ -68,7 +68,7 @@ def failed(report: DataFrame, names: list[str]) -> bool:
     return report.where(F.col("check_name").isin(names) & ~F.col("passed")).limit(1).count() > 0
 
 
-# Reference SQL (DuckDB), over the bronze and silver views.
+# Expected results as DuckDB SQL, over the bronze and silver views.
 CHECK_TRIP_DISTANCE_QUERY = """
 SELECT 'trip_distance_non_negative' AS check_name, count(*) FILTER (WHERE trip_distance < 0) AS failures,
        count(*) FILTER (WHERE trip_distance < 0) = 0 AS passed

@@ -125,7 +125,7 @@ def trips_without_weather(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for silver, over the bronze views.
+# Expected results as DuckDB SQL for silver, over the bronze views.
 SILVER_TRIPS_VIEW = """
 SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
        t.total_amount, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,

@@ -1,4 +1,4 @@
-"""Assembly of reference SQL (DuckDB dialect) from named common table expressions."""
+"""Assembly of expected SQL (DuckDB dialect) from named common table expressions."""
 
 from __future__ import annotations
 
