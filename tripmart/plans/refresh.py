@@ -8,7 +8,8 @@ same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.checks import check_unique, stack_checks
 from tripmart.plans import bronze as B
@@ -23,9 +24,13 @@ from tripmart.sources.tables import TableStore
 BLOCKING_CHECKS = ["pickup_borough_not_null", "total_amount_not_null"]
 
 
-def load_bronze(store: TableStore, work: Workload) -> dict[str, DataFrame]:
-    """Write the bronze tables and return them as stored."""
-    trips = store.replace(B.with_pickup_date(work.bronze_trips), "bronze", "trips", partition_by=[B.PICKUP_DATE])
+def load_bronze(store: TableStore, work: Workload, observation: Observation | None = None) -> dict[str, DataFrame]:
+    """Write the bronze tables and return them as stored. With `observation`, the trip write
+    also counts negative distances, so the distance check needs no second pass."""
+    trips = B.with_pickup_date(work.bronze_trips)
+    if observation is not None:
+        trips = trips.observe(observation, F.count_if(F.col("trip_distance") < 0).alias("failures"))
+    trips = store.replace(trips, "bronze", "trips", partition_by=[B.PICKUP_DATE])
     tables = {
         "trips": trips.drop(B.PICKUP_DATE),
         "zones": store.replace(work.bronze_zones, "bronze", "zones"),
@@ -42,22 +47,52 @@ def stored_observations(tables: dict[str, DataFrame]) -> DataFrame:
     return B.bronze_weather_from_tables(tables["weather"], children)
 
 
-def build_silver(store: TableStore, bronze: dict[str, DataFrame]) -> DataFrame:
-    """Write silver from the stored bronze tables and return it as stored."""
+def build_silver(store: TableStore, bronze: dict[str, DataFrame], observation: Observation | None = None) -> DataFrame:
+    """Write silver from the stored bronze tables and return it as stored. With
+    `observation`, the write also counts NULL boroughs and amounts (the not-null checks)."""
     hourly = B.hourly_weather(stored_observations(bronze))
     zone_dim = B.zone_dimension(bronze["zones"])
     silver = B.with_pickup_date(S.silver_trips(bronze["trips"], zone_dim, hourly))
+    if observation is not None:
+        silver = silver.observe(
+            observation,
+            F.count_if(F.col("pickup_borough").isNull()).alias("pickup_borough_not_null"),
+            F.count_if(F.col("total_amount").isNull()).alias("total_amount_not_null"),
+        )
     return store.replace(silver, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
 
 
-def publish_gold(store: TableStore, bronze_trips: DataFrame, bronze_zones: DataFrame, silver: DataFrame) -> DataFrame:
-    """Run the checks, store the report, and write the gold tables only when silver passes its
-    not-null checks. Returns the stored report."""
-    report = stack_checks(
+def refresh_checks(bronze_trips: DataFrame, bronze_zones: DataFrame, silver: DataFrame) -> DataFrame:
+    """The refresh's checks computed by aggregates over the stored tables."""
+    return stack_checks(
         check_trip_distance(bronze_trips),
         check_unique(bronze_zones, "LocationID", "zone_ids_unique"),
         check_silver_not_null(silver),
     )
+
+
+def observed_checks(spark: SparkSession, bronze_obs: Observation, silver_obs: Observation,
+                    bronze_zones: DataFrame) -> DataFrame:
+    """The refresh's checks from the counts observed while bronze and silver were written.
+    Only the zone-id check (a distinct count over the small zone table) runs as a query."""
+    distance = bronze_obs.get["failures"]
+    nulls = silver_obs.get
+    counted = spark.createDataFrame(
+        [
+            ("trip_distance_non_negative", distance),
+            ("pickup_borough_not_null", nulls["pickup_borough_not_null"]),
+            ("total_amount_not_null", nulls["total_amount_not_null"]),
+        ],
+        "check_name string, failures bigint",
+    ).withColumn("passed", F.col("failures") == 0)
+    zones = check_unique(bronze_zones, "LocationID", "zone_ids_unique")
+    ordered = counted.where(F.col("check_name") == "trip_distance_non_negative").unionByName(zones)
+    return ordered.unionByName(counted.where(F.col("check_name") != "trip_distance_non_negative"))
+
+
+def publish_gold(store: TableStore, report: DataFrame, silver: DataFrame) -> DataFrame:
+    """Store the check report, and write the gold tables only when silver passes its not-null
+    checks. Returns the stored report."""
     report = store.replace(report, "quality", "refresh_report")
     if failed(report, BLOCKING_CHECKS):
         return report
@@ -69,6 +104,8 @@ def publish_gold(store: TableStore, bronze_trips: DataFrame, bronze_zones: DataF
 def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str) -> DataFrame:
     """Rebuild every layer under `root` and return the stored check report."""
     store = TableStore(spark, root)
-    bronze = load_bronze(store, Workload(spark, inputs))
-    silver = build_silver(store, bronze)
-    return publish_gold(store, bronze["trips"], bronze["zones"], silver)
+    bronze_obs, silver_obs = Observation("bronze_checks"), Observation("silver_checks")
+    bronze = load_bronze(store, Workload(spark, inputs), bronze_obs)
+    silver = build_silver(store, bronze, silver_obs)
+    report = observed_checks(spark, bronze_obs, silver_obs, bronze["zones"])
+    return publish_gold(store, report, silver)
