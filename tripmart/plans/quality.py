@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.checks import (
+    check_counts,
     check_freshness,
     check_non_negative,
     check_not_null,
     check_unique,
     stack_checks,
+    stale,
 )
 
 # Freshness policy of the monthly load: the newest trip must be at most a day older than the
@@ -50,16 +52,26 @@ def check_trips_freshness(
     return check_freshness(bronze, "tpep_pickup_datetime", as_of, max_age_hours, "trips_fresh")
 
 
+def bronze_trip_checks(
+    bronze: DataFrame, as_of=FRESHNESS_AS_OF, max_age_hours: float = FRESHNESS_MAX_AGE_HOURS
+) -> DataFrame:
+    """The distance and freshness checks of bronze trips in one pass."""
+    return check_counts(bronze, {
+        "trip_distance_non_negative": F.count_if(F.col("trip_distance") < 0),
+        "trips_fresh": stale("tpep_pickup_datetime", as_of, max_age_hours),
+    })
+
+
 def quality_report(
     bronze: DataFrame, raw_zones: DataFrame, bronze_zones: DataFrame, silver: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """All seven checks of the workload in one report."""
+    """All seven checks of the workload in one report: one pass over bronze trips, one over
+    silver, and small aggregates over the zone and weather tables."""
     return stack_checks(
-        check_trip_distance(bronze),
+        bronze_trip_checks(bronze),
         check_zone_ids_unique(raw_zones, bronze_zones),
         check_silver_not_null(silver),
         check_weather_hours_unique(observations),
-        check_trips_freshness(bronze),
     )
 
 
