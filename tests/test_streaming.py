@@ -71,3 +71,23 @@ def test_silver_stream_is_exactly_once(spark, scratch, data_root, work):
     store = TableStore(spark, f"{scratch}/tables")
     _run_in_two_parts_with_replay(spark, scratch, data_root, lambda s: T.start_silver(spark, s, store, work))
     assert_same(T.read_silver_stream_table(store).toPandas(), work.silver.toPandas())
+
+
+def test_daily_stream_survives_restart_and_replay(spark, scratch, data_root, work):
+    store = TableStore(spark, f"{scratch}/tables")
+    _run_in_two_parts_with_replay(
+        spark, scratch, data_root, lambda s: T.start_daily_borough_metrics(spark, s, store, work)
+    )
+    assert_same(store.read("gold", "daily_borough_metrics_stream").toPandas(), work.gold_daily.toPandas())
+
+
+def test_quality_counters_survive_restart_and_replay(spark, scratch, data_root, work):
+    store = TableStore(spark, f"{scratch}/tables")
+    _run_in_two_parts_with_replay(spark, scratch, data_root, lambda s: T.start_quality_counts(spark, s, store, work))
+    (row,) = store.read("quality", "stream_counts").collect()
+    bronze = work.bronze_trips
+    assert row.rows_read == work.raw_trips.count()
+    assert row.bronze_rows == bronze.count()
+    assert row.quarantined_rows == row.rows_read - row.bronze_rows
+    assert row.negative_distance == bronze.where("trip_distance < 0").count()
+    assert row.silver_rows == work.silver.count()
