@@ -23,13 +23,15 @@ def test_upsert_of_overlapping_loads_is_exact_and_idempotent(spark, scratch, wor
     load1, load2 = work.raw_trips.where(first), work.raw_trips.where(~first)
     store = TableStore(spark, scratch)
     M.merge_hourly_load(store, work.with_trips(load1), "load-1")
+    first = M.read_hourly_metrics(store).toPandas()
+    assert_same(first, M.G.gold_hourly_metrics(work.with_trips(load1).silver).toPandas())
     M.merge_hourly_load(store, work.with_trips(load2), "load-2")
-    merged = M.hourly_from_state(store.read("gold", "hourly_state")).toPandas()
+    merged = M.read_hourly_metrics(store).toPandas()
     M.merge_hourly_load(store, work.with_trips(load2), "load-2")
-    again = M.hourly_from_state(store.read("gold", "hourly_state")).toPandas()
+    again = M.read_hourly_metrics(store).toPandas()
     assert_same(merged, work.gold_hourly.toPandas())
     assert_same(again, merged)
-    shared = store.read("gold", "hourly_state").where(F.size("loads") == 2).count()
+    shared = store.read("gold", "hourly_metrics_state").where(F.size("loads") == 2).count()
     assert shared > 0
 
 

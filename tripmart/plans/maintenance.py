@@ -75,24 +75,35 @@ def _merge_state(old: DataFrame, new: DataFrame, load_id: str) -> DataFrame:
 
 
 def merge_hourly_load(store: TableStore, work: Workload, load_id: str, layer: str = "gold",
-                      name: str = "hourly_state") -> None:
-    """Fold the trips of `work` (one load) into the stored per-hour state.
+                      name: str = "hourly_metrics") -> None:
+    """Upsert the trips of `work` (one load) into the stored hourly gold table.
 
-    Hours present in the state and the load are combined, new hours inserted; only the days
-    the load touches are rewritten. An hour that already lists `load_id` is left unchanged,
+    Next to the published table `<name>`, a state table `<name>_state` keeps per hour what
+    exact merging needs (sums and counts behind the means, the maxima, the loads folded in).
+    Hours present in both are combined, new hours inserted; only the days the load touches
+    are rewritten in either table. An hour that already lists `load_id` is left unchanged,
     so applying a load twice, or again after a stop half-way, changes nothing.
     """
     new = hourly_state(work.silver, load_id)
-    existing = store.try_read(layer, name)
+    state_name = f"{name}_state"
+    existing = store.try_read(layer, state_name)
     if existing is None:
-        store.overwrite_partitions(new, layer, name, [DATE_COL])
-        return
-    touched = new.select(DATE_COL).distinct()
-    old = existing.join(touched, DATE_COL, "left_semi")
-    # Materialise the merged days so the write no longer reads the table it replaces.
+        merged = new
+    else:
+        touched = new.select(DATE_COL).distinct()
+        old = existing.join(touched, DATE_COL, "left_semi")
+        merged = _merge_state(old, new, load_id)
+    # Materialise the merged days so the writes no longer read the tables they replace.
     shared_dir(work.spark)
-    merged = _merge_state(old, new, load_id).checkpoint(eager=True)
-    store.overwrite_partitions(merged, layer, name, [DATE_COL])
+    merged = merged.checkpoint(eager=True)
+    store.overwrite_partitions(merged, layer, state_name, [DATE_COL])
+    published = hourly_from_state(merged).withColumn(DATE_COL, F.col("hour").cast("date"))
+    store.overwrite_partitions(published, layer, name, [DATE_COL])
+
+
+def read_hourly_metrics(store: TableStore, layer: str = "gold", name: str = "hourly_metrics") -> DataFrame:
+    """The published hourly gold table maintained by `merge_hourly_load`."""
+    return store.read(layer, name).select(*G.GOLD_HOURLY_COLUMNS)
 
 
 def hourly_from_state(state: DataFrame) -> DataFrame:
