@@ -129,9 +129,11 @@ def bronze_weather_from_tables(root: DataFrame, children: dict[str, DataFrame])
 
 def hourly_weather(observations: DataFrame) -> DataFrame:
     """One row per observed hour, values taken together from the most recently fetched
-    response (ties to the greatest landing id). NULL values are not filled from older ones."""
+    response (ties to the greatest landing id, then the last position within a response).
+    NULL values are not filled from older ones."""
     timed = observations.where(F.col("observation_time").isNotNull())
-    order = [F.col("fetched_at").desc_nulls_last(), F.col("landing_id").desc_nulls_last()]
+    order = [F.col("fetched_at").desc_nulls_last(), F.col("landing_id").desc_nulls_last(),
+             F.col("list_idx").desc()]
     latest = dedup_by_rank(timed, ["observation_time"], order)
     return latest.select("observation_time", "temperature", "precipitation")
 
@@ -186,7 +188,7 @@ FROM (SELECT *, generate_subscripts(hourly.time, 1) AS i
 HOURLY_WEATHER_VIEW = """
 SELECT observation_time, temperature, precipitation FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY observation_time ORDER BY fetched_at DESC, landing_id DESC) AS rn
+    PARTITION BY observation_time ORDER BY fetched_at DESC, landing_id DESC, list_idx DESC) AS rn
   FROM bronze_weather WHERE observation_time IS NOT NULL)
 WHERE rn = 1
 """
