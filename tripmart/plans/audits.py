@@ -100,6 +100,21 @@ def trip_duration_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def weather_revisions(observations: DataFrame) -> DataFrame:
+    """Hours observed by more than one landed response: how many responses, how many distinct
+    temperature and precipitation values they give, and the spread of each. Overlapping and
+    re-fetched responses revise values; the hourly series keeps the latest."""
+    timed = observations.where(F.col("observation_time").isNotNull())
+    per_hour = timed.groupBy("observation_time").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("temperature").alias("temperatures"),
+        F.count_distinct("precipitation").alias("precipitations"),
+        (F.max("temperature") - F.min("temperature")).alias("temperature_spread"),
+        (F.max("precipitation") - F.min("precipitation")).alias("precipitation_spread"),
+    )
+    return per_hour.where(F.col("responses") > 1)
+
+
 def period_days(start=PERIOD_START, end=PERIOD_END) -> list[dt.date]:
     """The calendar days of the period, for jobs that work one day at a time."""
     first = dt.datetime.fromisoformat(start).date()
@@ -153,6 +168,15 @@ SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS t
 FROM silver_trips GROUP BY 1
 """
 
+WEATHER_REVISIONS_QUERY = """
+SELECT observation_time, count(*) AS responses, count(DISTINCT temperature) AS temperatures,
+       count(DISTINCT precipitation) AS precipitations,
+       max(temperature) - min(temperature) AS temperature_spread,
+       max(precipitation) - min(precipitation) AS precipitation_spread
+FROM bronze_weather WHERE observation_time IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
 TRIP_RECORD_DUPLICATES_QUERY = f"""
 WITH g AS (SELECT count(*) AS n FROM yellow_trips GROUP BY {', '.join(f'"{c}"' for c in TRIP_SCHEMA.names)})
 SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,

@@ -154,6 +154,7 @@ HOURLY_TRIP_GAPS_SQL = with_views(GOLD, U.HOURLY_TRIP_GAPS_QUERY)
 TRIP_RECORD_DUPLICATES_SQL = U.TRIP_RECORD_DUPLICATES_QUERY
 FARE_COMPONENT_AUDIT_SQL = with_views(BRONZE, U.FARE_COMPONENT_AUDIT_QUERY)
 TRIP_DURATION_PROFILE_SQL = with_views(SILVER, U.TRIP_DURATION_PROFILE_QUERY)
+WEATHER_REVISIONS_SQL = with_views(BRONZE, U.WEATHER_REVISIONS_QUERY)
 
 STREAM_QUALITY_COUNTS_SQL = with_views(SILVER, """
 SELECT r.n AS rows_read, b.n AS bronze_rows, r.n - b.n AS quarantined_rows,

@@ -308,6 +308,10 @@ def trip_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.trip_duration_profile(_work(spark, data_dir).silver)
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.weather_revisions(_work(spark, data_dir).bronze_weather)
+
+
 # Maintenance ------------------------------------------------------------------------------
 
 # The day the partitioned silver table is rebuilt for after its first full write.
