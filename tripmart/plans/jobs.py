@@ -56,11 +56,10 @@ def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather root and child tables; return the positional observations rebuilt
     from them."""
     work, store = _work(spark, data_dir), _store(spark, "bronze_weather")
-    tables = {}
-    for name, df in B.weather_tables(work.raw_weather).items():
-        table = "weather" if name == "root" else f"weather__{name}"
-        tables[table] = store.replace(df, "bronze", table)
-    return stored_observations(tables)
+    tables = {("bronze", "weather" if name == "root" else f"weather__{name}"): df
+              for name, df in B.weather_tables(work.raw_weather).items()}
+    stored = store.replace_many(tables)
+    return stored_observations({name: df for (_, name), df in stored.items()})
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,12 +212,15 @@ def max_borough_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every panel dataset as a table and return them stacked as `(dataset, row)`."""
     work, store = _work(spark, data_dir), _store(spark, "dashboard")
-    series = store.replace(work.hourly_series, "dashboard", "hourly_series")
-    daily = store.replace(work.daily_series, "dashboard", "daily_series")
-    stored = {"hourly_series": series}
-    for name, df in D.dashboard_datasets(series, daily).items():
-        if name != "hourly_series":
-            stored[name] = store.replace(df, "dashboard", name)
+    series = store.replace_many({
+        ("dashboard", "hourly_series"): work.hourly_series,
+        ("dashboard", "daily_series"): work.daily_series,
+    })
+    hourly, daily = series[("dashboard", "hourly_series")], series[("dashboard", "daily_series")]
+    panels = {("dashboard", name): df for name, df in D.dashboard_datasets(hourly, daily).items()
+              if name != "hourly_series"}
+    stored = {"hourly_series": hourly}
+    stored.update({name: df for (_, name), df in store.replace_many(panels).items()})
     return D.stack_datasets(stored)
 
 

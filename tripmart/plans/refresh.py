@@ -25,20 +25,19 @@ BLOCKING_CHECKS = ["pickup_borough_not_null", "total_amount_not_null"]
 
 
 def load_bronze(store: TableStore, work: Workload, observation: Observation | None = None) -> dict[str, DataFrame]:
-    """Write the bronze tables and return them as stored. With `observation`, the trip write
-    also counts negative distances, so the distance check needs no second pass."""
+    """Write the bronze tables (as concurrent jobs) and return them as stored. With
+    `observation`, the trip write also counts negative distances, so the distance check needs
+    no second pass."""
     trips = B.with_pickup_date(work.bronze_trips)
     if observation is not None:
         trips = trips.observe(observation, F.count_if(F.col("trip_distance") < 0).alias("failures"))
-    trips = store.replace(trips, "bronze", "trips", partition_by=[B.PICKUP_DATE])
-    tables = {
-        "trips": trips.drop(B.PICKUP_DATE),
-        "zones": store.replace(work.bronze_zones, "bronze", "zones"),
-    }
+    tables = {("bronze", "trips"): trips, ("bronze", "zones"): work.bronze_zones}
     for name, df in B.weather_tables(work.raw_weather).items():
-        table = "weather" if name == "root" else f"weather__{name}"
-        tables[table] = store.replace(df, "bronze", table)
-    return tables
+        tables[("bronze", "weather" if name == "root" else f"weather__{name}")] = df
+    stored = store.replace_many(tables, {("bronze", "trips"): [B.PICKUP_DATE]})
+    out = {name: df for (_, name), df in stored.items()}
+    out["trips"] = out["trips"].drop(B.PICKUP_DATE)
+    return out
 
 
 def stored_observations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -96,8 +95,10 @@ def publish_gold(store: TableStore, report: DataFrame, silver: DataFrame) -> Dat
     report = store.replace(report, "quality", "refresh_report")
     if failed(report, BLOCKING_CHECKS):
         return report
-    store.replace(G.gold_hourly_metrics(silver), "gold", "hourly_metrics")
-    store.replace(G.gold_daily_borough_metrics(silver), "gold", "daily_borough_metrics")
+    store.replace_many({
+        ("gold", "hourly_metrics"): G.gold_hourly_metrics(silver),
+        ("gold", "daily_borough_metrics"): G.gold_daily_borough_metrics(silver),
+    })
     return report
 
 

@@ -7,9 +7,14 @@ table is replaced as a whole with `replace`, or partition by partition with
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+# Most tables written at once by `replace_many`.
+MAX_CONCURRENT_WRITES = 8
+
 
 class TableStore:
     """Bronze, silver and gold tables kept as Parquet folders below one root."""
@@ -42,6 +47,22 @@ class TableStore:
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_many(
+        self, tables: dict[tuple[str, str], DataFrame], partition_by: dict[tuple[str, str], list[str]] | None = None
+    ) -> dict[tuple[str, str], DataFrame]:
+        """Replace several independent tables, keyed by (layer, name), as concurrent Spark jobs
+        so small writes do not leave the cluster idle; return the stored tables."""
+        partition_by = partition_by or {}
+        if len(tables) == 1:
+            ((key, df),) = tables.items()
+            return {key: self.replace(df, *key, partition_by=partition_by.get(key))}
+        with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tables))) as pool:
+            futures = {
+                key: pool.submit(self.replace, df, *key, partition_by=partition_by.get(key))
+                for key, df in tables.items()
+            }
+            return {key: future.result() for key, future in futures.items()}
+
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions that occur in `df`; all others stay as they are. A
         rerun with the same data gives the same table."""
