@@ -146,30 +146,52 @@ def read_silver_by_day(store: TableStore, layer: str = "silver", name: str = "tr
 
 # Day-by-day backfill of gold --------------------------------------------------------------
 
+def _done(store: TableStore, name: str) -> set:
+    progress = store.try_read("control", name)
+    if progress is None:
+        return set()
+    return {r[DATE_COL] for r in progress.select(DATE_COL).distinct().collect()}
+
+
+def _mark_done(store: TableStore, name: str, day: dt.date) -> None:
+    marker = store.spark.range(1).select(F.current_timestamp().alias("done_at"), F.lit(day).alias(DATE_COL))
+    store.overwrite_partitions(marker, "control", name, [DATE_COL])
+
+
+def stage_trips_by_day(store: TableStore, work: Workload, name: str = "trips_by_day") -> DataFrame:
+    """The period's bronze trips stored by pickup date (one pass over the raw files), so each
+    day can later be read on its own by partition pruning. A completed staging is recorded and
+    reused by later calls; an interrupted one is redone."""
+    staged_marker = f"{name}_staged"
+    period_start = dt.date.fromisoformat(str(work.start)[:10])
+    if period_start not in _done(store, staged_marker):
+        store.replace(B.with_pickup_date(work.bronze_trips), "bronze", name, partition_by=[DATE_COL])
+        _mark_done(store, staged_marker, period_start)
+    return store.read("bronze", name)
+
+
 def backfill_hourly_by_day(store: TableStore, work: Workload, days: Sequence[dt.date],
                            max_days: int | None = None, layer: str = "gold",
                            name: str = "hourly_backfill") -> list[dt.date]:
     """Rebuild the gold hourly table one pickup day at a time and return the days done in this
-    call. Each day's hours replace that day's partition, then the day is recorded as done. A
-    restart skips recorded days; a day that was written but not recorded is simply redone.
+    call. The period's trips are staged by pickup date once; each day then reads only its own
+    partition, writes its hours into that day's partition of the table, and is recorded as
+    done. A restart skips recorded days; a day that was written but not recorded is redone.
     `max_days` bounds the days handled by one call."""
-    progress = store.try_read("control", f"{name}_days")
-    done = set()
-    if progress is not None:
-        done = {r[DATE_COL] for r in progress.select(DATE_COL).distinct().collect()}
-    handled = []
-    for day in days:
-        if day in done:
-            continue
-        if max_days is not None and len(handled) >= max_days:
-            break
-        day_work = work.with_period(day.isoformat(), next_day(day).isoformat())
+    done = _done(store, f"{name}_days")
+    todo = [d for d in days if d not in done]
+    if max_days is not None:
+        todo = todo[:max_days]
+    if not todo:
+        return []
+    staged = stage_trips_by_day(store, work)
+    for day in todo:
+        day_trips = staged.where(F.col(DATE_COL) == F.lit(day)).drop(DATE_COL)
+        day_work = work.with_period(day.isoformat(), next_day(day).isoformat()).with_trips(day_trips)
         hours = G.gold_hourly_metrics(day_work.silver).withColumn(DATE_COL, F.lit(day))
         store.overwrite_partitions(hours, layer, name, [DATE_COL])
-        marker = work.spark.range(1).select(F.current_timestamp().alias("done_at"), F.lit(day).alias(DATE_COL))
-        store.overwrite_partitions(marker, "control", f"{name}_days", [DATE_COL])
-        handled.append(day)
-    return handled
+        _mark_done(store, f"{name}_days", day)
+    return todo
 
 
 def read_backfilled(store: TableStore, layer: str = "gold", name: str = "hourly_backfill") -> DataFrame:
