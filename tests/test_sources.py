@@ -83,3 +83,20 @@ def test_workload_reads_csv_zones(spark, scratch, data_root):
     work = Workload(spark, TripInputs(trips=base.trips, zones=path, weather=base.weather))
     pickup_zones = {r.pickup_zone for r in work.silver.select("pickup_zone").distinct().collect()}
     assert pickup_zones <= {'Alpha "North" Yards', "Cove"}
+
+
+def test_json_responses_without_landing_metadata(spark, scratch):
+    import os
+
+    folder = f"{scratch}/landed"
+    os.makedirs(folder)
+    bare = {k: v for k, v in DOC.items() if k not in ("landing_id", "fetched_at")}
+    for name in ("a.json", "b.json"):
+        with open(f"{folder}/{name}", "w") as fh:
+            json.dump(bare, fh)
+    docs = read_weather_responses(spark, f"{folder}/*.json")
+    ids = {r.landing_id for r in docs.select("landing_id").collect()}
+    assert len(ids) == 2 and all(i.endswith(".json") for i in ids)
+    assert docs.where(F.col("fetched_at").isNull()).count() == 0
+    hourly = B.hourly_weather(B.bronze_weather(docs))
+    assert hourly.count() == 2

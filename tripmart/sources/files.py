@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -92,8 +93,22 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed weather responses: JSON documents or Parquet rows with nested `hourly` arrays."""
-    return _by_extension(spark, path, json_ok=True)
+    """Landed weather responses: JSON documents or Parquet rows with nested `hourly` arrays.
+
+    A response as the API returns it carries no landing id or fetch time. For JSON documents
+    without them, the landed file's path becomes `landing_id` (unique per response) and its
+    modification time `fetched_at`; a textual `fetched_at` is read as a timestamp.
+    """
+    docs = _by_extension(spark, path, json_ok=True)
+    if not path.lower().rstrip("/").endswith(".json"):
+        return docs
+    if "landing_id" not in docs.columns:
+        docs = docs.withColumn("landing_id", F.col("_metadata.file_path"))
+    if "fetched_at" not in docs.columns:
+        docs = docs.withColumn("fetched_at", F.col("_metadata.file_modification_time"))
+    elif dict(docs.dtypes)["fetched_at"] == "string":
+        docs = docs.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
+    return docs
 
 
 @dataclass(frozen=True)
