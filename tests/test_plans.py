@@ -42,3 +42,12 @@ def test_no_python_evaluation(work):
     for df in (work.silver, work.gold_hourly, work.gold_daily, work.hourly_series):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_moving_average_windows_are_blocked(work):
+    from tripmart.plans.dashboard import hourly_moving_average
+
+    text = plan_text(hourly_moving_average(work.hourly_series))
+    frames = [line for line in text.splitlines() if "specifiedwindowframe(RowFrame, -84, 83)" in line]
+    assert frames, "the centred frame is missing"
+    assert all("__block" in line for line in frames)
