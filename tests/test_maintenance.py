@@ -69,3 +69,24 @@ def test_day_overwrite_touches_only_that_day(spark, scratch, work):
     M.rerun_silver_days(store, work, [dt.date(2024, 1, 15)])
     assert files_of_other_days() == before
     assert_same(M.read_silver_by_day(store).toPandas(), work.silver.toPandas())
+
+
+def test_upsert_rerun_after_stop_between_writes(spark, scratch, work, monkeypatch):
+    first = F.col("tpep_dropoff_datetime") < clock_literal("2024-01-16 00:00:00")
+    load1, load2 = work.raw_trips.where(first), work.raw_trips.where(~first)
+    store = TableStore(spark, scratch)
+    M.merge_hourly_load(store, work.with_trips(load1), "load-1")
+
+    real = TableStore.overwrite_partitions
+
+    def stop_before_publishing(self, df, layer, name, partition_by):
+        if name == "hourly_metrics":
+            raise RuntimeError("stopped")
+        return real(self, df, layer, name, partition_by)
+
+    monkeypatch.setattr(TableStore, "overwrite_partitions", stop_before_publishing)
+    with pytest.raises(RuntimeError):
+        M.merge_hourly_load(store, work.with_trips(load2), "load-2")
+    monkeypatch.setattr(TableStore, "overwrite_partitions", real)
+    M.merge_hourly_load(store, work.with_trips(load2), "load-2")
+    assert_same(M.read_hourly_metrics(store).toPandas(), work.gold_hourly.toPandas())
