@@ -36,12 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     any executor. Only a local master may fall back to a fresh temporary folder when the
     setting is missing; a cluster without it is a configuration error.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        sc = None
     if configured:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
