@@ -154,3 +154,32 @@ def test_zone_dedup_is_idempotent(work):
     once = B.bronze_zones(work.raw_zones)
     twice = B.bronze_zones(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_weather_matched_on_the_utc_clock(spark, tmp_path):
+    # 2024-01-01 00:15 in New York is 05:15 UTC, so it takes the 05:00 observation.
+    folder = write_inputs(
+        spark, str(tmp_path),
+        trips=[("2024-01-01 00:15:00", 1, 1, 1.0, 10.0)],
+        hourly=(["2024-01-01T00:00", "2024-01-01T05:00"], [1.0, 7.0], [0.0, 0.5]),
+    )
+    local = jobs.silver_trips(spark, folder).collect()
+    zoned = jobs.silver_trips_zoned_weather(spark, folder).collect()
+    assert [(r.temperature, r.precipitation) for r in local] == [(1.0, 0.0)]
+    assert [(r.temperature, r.precipitation) for r in zoned] == [(7.0, 0.5)]
+
+
+def test_records_outside_the_period_by_month(spark, inputs):
+    rows = {r.month: r.rows for r in jobs.trips_outside_period(spark, inputs).collect()}
+    assert rows == {T("2023-12-01 00:00:00"): 1, T("2024-02-01 00:00:00"): 1}
+
+
+def test_freshness_fails_for_old_or_missing_trips(work):
+    from tripmart.plans.quality import check_trips_freshness
+
+    (fresh,) = check_trips_freshness(work.bronze_trips).collect()
+    assert (fresh.newest, fresh.failures, fresh.passed) == (T("2024-01-31 23:59:59"), 0, True)
+    (old,) = check_trips_freshness(work.bronze_trips, as_of="2024-03-01 00:00:00").collect()
+    assert (old.failures, old.passed) == (1, False)
+    (empty,) = check_trips_freshness(work.bronze_trips.limit(0)).collect()
+    assert (empty.newest, empty.failures, empty.passed) == (None, 1, False)
