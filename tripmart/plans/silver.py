@@ -126,25 +126,27 @@ def trips_without_weather(enriched: DataFrame) -> DataFrame:
 
 
 # Expected results as DuckDB SQL for silver, over the bronze views.
-SILVER_TRIPS_VIEW = """
-SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
-       t.total_amount, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
-       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, w.temperature, w.precipitation
-FROM bronze_trips t
-LEFT JOIN bronze_zones pz ON t.PULocationID = pz.LocationID
-LEFT JOIN bronze_zones dz ON t.DOLocationID = dz.LocationID
-LEFT JOIN hourly_weather w ON date_trunc('hour', t.tpep_pickup_datetime) = w.observation_time
-WHERE t.total_amount >= 0 AND pz.Borough IS NOT NULL
+def _silver_view(weather_hour: str) -> str:
+    """Silver as DuckDB SQL, shaped like the Spark plan: the amount rule first, an inner join to
+    zones that have a borough, then the drop-off and weather lookups."""
+    return f"""
+SELECT paid.tpep_pickup_datetime, paid.tpep_dropoff_datetime, paid.passenger_count,
+       paid.trip_distance, paid.total_amount,
+       pu.Borough AS pickup_borough, pu.Zone AS pickup_zone,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
+       hw.temperature, hw.precipitation
+FROM (SELECT * FROM bronze_trips WHERE total_amount >= 0) AS paid
+JOIN (SELECT LocationID, Borough, Zone FROM bronze_zones WHERE Borough IS NOT NULL) AS pu
+  ON pu.LocationID = paid.PULocationID
+LEFT JOIN bronze_zones AS dz ON dz.LocationID = paid.DOLocationID
+LEFT JOIN hourly_weather AS hw ON hw.observation_time = {weather_hour}
 """
 
-SILVER_TRIPS_ZONED_WEATHER_VIEW = """
-SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.passenger_count, t.trip_distance,
-       t.total_amount, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
-       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, w.temperature, w.precipitation
-FROM bronze_trips t
-LEFT JOIN bronze_zones pz ON t.PULocationID = pz.LocationID
-LEFT JOIN bronze_zones dz ON t.DOLocationID = dz.LocationID
-LEFT JOIN hourly_weather w ON date_trunc('hour',
-    timezone('UTC', timezone('America/New_York', t.tpep_pickup_datetime))) = w.observation_time
-WHERE t.total_amount >= 0 AND pz.Borough IS NOT NULL
-"""
+
+# Expected results as DuckDB SQL for silver, over the bronze views.
+SILVER_TRIPS_VIEW = _silver_view("date_trunc('hour', paid.tpep_pickup_datetime)")
+
+# The pickup clock read in New York and moved to UTC before flooring.
+SILVER_TRIPS_ZONED_WEATHER_VIEW = _silver_view(
+    "date_trunc('hour', timezone('UTC', timezone('America/New_York', paid.tpep_pickup_datetime)))"
+)
