@@ -100,3 +100,11 @@ def test_json_responses_without_landing_metadata(spark, scratch):
     assert docs.where(F.col("fetched_at").isNull()).count() == 0
     hourly = B.hourly_weather(B.bronze_weather(docs))
     assert hourly.count() == 2
+
+
+def test_replace_a_table_from_itself(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace(spark.range(5).withColumn("v", F.col("id")), "silver", "t")
+    doubled = store.read("silver", "t").withColumn("v", F.col("v") * 2)
+    out = store.replace(doubled, "silver", "t")
+    assert sorted(r.v for r in out.collect()) == [0, 2, 4, 6, 8]

@@ -7,15 +7,22 @@ table is replaced as a whole with `replace`, or partition by partition with
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+from tripmart.session import shared_dir
+
 # Most tables written at once by `replace_many`.
 MAX_CONCURRENT_WRITES = 8
 
 
+def _without_scheme(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
+
+
 class TableStore:
     """Bronze, silver and gold tables kept as Parquet folders below one root."""
 
@@ -40,12 +47,24 @@ class TableStore:
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write `df` as the whole table, replacing any earlier content, and return the stored
-        table. `df` must not read the table it replaces; checkpoint it first if it does."""
+        table. When `df` reads the table it replaces, it is first checkpointed to the shared
+        folder, so the write no longer depends on the files it deletes."""
+        if self._reads(df, layer, name):
+            shared_dir(self.spark)
+            df = df.checkpoint(eager=True)
+        self._overwrite(df, layer, name, partition_by)
+        return self.read(layer, name)
+
+    def _reads(self, df: DataFrame, layer: str, name: str) -> bool:
+        """True when `df` reads files of the table (an overwrite would delete its own input)."""
+        target = _without_scheme(self.path(layer, name)) + "/"
+        return any(_without_scheme(f).startswith(target) for f in df.inputFiles())
+
+    def _overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
 
     def replace_many(
         self, tables: dict[tuple[str, str], DataFrame], partition_by: dict[tuple[str, str], list[str]] | None = None
@@ -66,6 +85,9 @@ class TableStore:
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions that occur in `df`; all others stay as they are. A
         rerun with the same data gives the same table."""
+        if self._reads(df, layer, name):
+            shared_dir(self.spark)
+            df = df.checkpoint(eager=True)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
