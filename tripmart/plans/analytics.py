@@ -136,11 +136,22 @@ def daily_metrics(silver: DataFrame) -> DataFrame:
 
 
 def borough_hour_of_day_profile(silver: DataFrame) -> DataFrame:
-    """Trips, active days and mean amount per borough and hour of day."""
-    return silver.groupBy("pickup_borough", hour_of_day(PICKUP).alias("hour_of_day")).agg(
+    """Trips, active days and mean amount per borough and hour of day.
+
+    Counted in two steps, first per borough, hour of day and day, then per borough and hour
+    of day, so the distinct day count needs no row expansion and the trip rows are combined
+    before any shuffle."""
+    per_day = silver.groupBy(
+        "pickup_borough", hour_of_day(PICKUP).alias("hour_of_day"), trunc_day(PICKUP).alias("day")
+    ).agg(
         _trips().alias("trips"),
-        F.count_distinct(trunc_day(PICKUP)).alias("active_days"),
-        F.avg("total_amount").alias("avg_fare"),
+        F.sum("total_amount").alias("fare_sum"),
+        F.count("total_amount").alias("fare_count"),
+    )
+    return per_day.groupBy("pickup_borough", "hour_of_day").agg(
+        F.sum("trips").alias("trips"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.try_divide(F.sum("fare_sum"), F.sum("fare_count")).alias("avg_fare"),
     )
 
 
