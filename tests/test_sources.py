@@ -108,3 +108,20 @@ def test_replace_a_table_from_itself(spark, scratch):
     doubled = store.read("silver", "t").withColumn("v", F.col("v") * 2)
     out = store.replace(doubled, "silver", "t")
     assert sorted(r.v for r in out.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_landing_folder_with_csv_zones_and_json_weather(spark, scratch, data_root):
+    import os
+    import shutil
+
+    folder = f"{scratch}/landing"
+    os.makedirs(f"{folder}/weather_responses")
+    shutil.copy(f"{data_root}/sf0.001/yellow_trips.parquet", f"{folder}/yellow_trips.parquet")
+    with open(f"{folder}/zone_lookup.csv", "w") as fh:
+        fh.write(CSV)
+    with open(f"{folder}/weather_responses/doc-1.json", "w") as fh:
+        json.dump(DOC, fh)
+    work = Workload.from_dir(spark, folder)
+    assert work.raw_zones.count() == 3
+    assert work.bronze_weather.count() == 2
+    assert work.silver.count() > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -133,7 +134,26 @@ class TripInputs:
         return read_trips(spark, self.trips)
 
     def read_zones(self, spark: SparkSession) -> DataFrame:
-        return read_zone_lookup(spark, self.zones)
+        """The zone lookup; a landing folder may hold it as `zone_lookup.csv` instead."""
+        return _first_readable(spark, read_zone_lookup, [self.zones, _swap_suffix(self.zones, ".parquet", ".csv")])
 
     def read_weather(self, spark: SparkSession) -> DataFrame:
-        return read_weather_responses(spark, self.weather)
+        """The weather responses; a landing folder may hold them as JSON documents in a
+        `weather_responses/` folder instead."""
+        folder = _swap_suffix(self.weather, ".parquet", "")
+        return _first_readable(spark, read_weather_responses, [self.weather, f"{folder}/*.json" if folder else None])
+
+
+def _swap_suffix(path: str, old: str, new: str) -> str | None:
+    return path[: -len(old)] + new if path.endswith(old) else None
+
+
+def _first_readable(spark: SparkSession, reader, paths: list[str | None]) -> DataFrame:
+    """Read the first of `paths` that exists."""
+    candidates = [p for p in paths if p]
+    for path in candidates[:-1]:
+        try:
+            return reader(spark, path)
+        except AnalysisException:
+            continue
+    return reader(spark, candidates[-1])
