@@ -46,7 +46,8 @@ class StreamSettings:
     source: str
     checkpoint: str
     name_glob: str | None = None
-    max_files_per_trigger: int | None = None
+    # Bounds each micro-batch, so a large backlog is worked off in many batches rather than one.
+    max_files_per_trigger: int | None = 1000
     available_now: bool = True
 
     @classmethod
