@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tripmart.operators.ordering import sort_ascending
 from tripmart.plans import analytics as A
@@ -90,11 +90,13 @@ def trips_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
 # Silver -----------------------------------------------------------------------------------
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the silver trip table and its not-null check report."""
+    """Write the silver trip table, then its not-null check report from the NULLs counted
+    while the table was written."""
     work, store = _work(spark, data_dir), _store(spark, "silver_trips")
-    silver = store.replace(B.with_pickup_date(work.silver), "silver", "trips", partition_by=[B.PICKUP_DATE])
-    silver = silver.drop(B.PICKUP_DATE)
-    store.replace(Q.check_silver_not_null(silver), "quality", "silver_not_null")
+    nulls = Observation("silver_not_null")
+    observed = Q.observe_silver_not_null(B.with_pickup_date(work.silver), nulls)
+    silver = store.replace(observed, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
+    store.replace(Q.report_from_counts(spark, nulls.get), "quality", "silver_not_null")
     return silver
 
 

@@ -6,7 +6,7 @@ build (see `tripmart.plans.refresh`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.checks import (
@@ -42,6 +42,25 @@ def check_silver_not_null(silver: DataFrame) -> DataFrame:
     )
 
 
+# Not-null checks of silver: check name -> column.
+SILVER_NOT_NULL = {"pickup_borough_not_null": "pickup_borough", "total_amount_not_null": "total_amount"}
+
+
+def observe_silver_not_null(silver: DataFrame, observation: Observation) -> DataFrame:
+    """`silver` with its NULL counts observed while it is written, so the not-null checks need
+    no second pass over the stored table."""
+    return silver.observe(
+        observation, *[F.count_if(F.col(c).isNull()).alias(name) for name, c in SILVER_NOT_NULL.items()]
+    )
+
+
+def report_from_counts(spark: SparkSession, failures: dict[str, int]) -> DataFrame:
+    """Check rows `(check_name, failures, passed)` from counts already observed."""
+    rows = [(name, int(count)) for name, count in failures.items()]
+    report = spark.createDataFrame(rows, "check_name string, failures bigint")
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
 def check_weather_hours_unique(observations: DataFrame) -> DataFrame:
     return check_unique(observations, "observation_time", "weather_hours_unique")
 

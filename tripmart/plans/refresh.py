@@ -15,7 +15,14 @@ from tripmart.operators.checks import check_unique, stack_checks
 from tripmart.plans import bronze as B
 from tripmart.plans import gold as G
 from tripmart.plans import silver as S
-from tripmart.plans.quality import check_silver_not_null, check_trip_distance, failed
+from tripmart.plans.quality import (
+    SILVER_NOT_NULL,
+    check_silver_not_null,
+    check_trip_distance,
+    failed,
+    observe_silver_not_null,
+    report_from_counts,
+)
 from tripmart.plans.workload import Workload
 from tripmart.sources.files import TripInputs
 from tripmart.sources.tables import TableStore
@@ -53,11 +60,7 @@ def build_silver(store: TableStore, bronze: dict[str, DataFrame], observation: O
     zone_dim = B.zone_dimension(bronze["zones"])
     silver = B.with_pickup_date(S.silver_trips(bronze["trips"], zone_dim, hourly))
     if observation is not None:
-        silver = silver.observe(
-            observation,
-            F.count_if(F.col("pickup_borough").isNull()).alias("pickup_borough_not_null"),
-            F.count_if(F.col("total_amount").isNull()).alias("total_amount_not_null"),
-        )
+        silver = observe_silver_not_null(silver, observation)
     return store.replace(silver, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
 
 
@@ -74,16 +77,11 @@ def observed_checks(spark: SparkSession, bronze_obs: Observation, silver_obs: Ob
                     bronze_zones: DataFrame) -> DataFrame:
     """The refresh's checks from the counts observed while bronze and silver were written.
     Only the zone-id check (a distinct count over the small zone table) runs as a query."""
-    distance = bronze_obs.get["failures"]
     nulls = silver_obs.get
-    counted = spark.createDataFrame(
-        [
-            ("trip_distance_non_negative", distance),
-            ("pickup_borough_not_null", nulls["pickup_borough_not_null"]),
-            ("total_amount_not_null", nulls["total_amount_not_null"]),
-        ],
-        "check_name string, failures bigint",
-    ).withColumn("passed", F.col("failures") == 0)
+    counted = report_from_counts(spark, {
+        "trip_distance_non_negative": bronze_obs.get["failures"],
+        **{name: nulls[name] for name in SILVER_NOT_NULL},
+    })
     zones = check_unique(bronze_zones, "LocationID", "zone_ids_unique")
     ordered = counted.where(F.col("check_name") == "trip_distance_non_negative").unionByName(zones)
     return ordered.unionByName(counted.where(F.col("check_name") != "trip_distance_non_negative"))
