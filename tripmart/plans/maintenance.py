@@ -8,6 +8,7 @@ touches (dynamic partition overwrite) and a rerun of the same step gives the sam
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -96,9 +97,17 @@ def merge_hourly_load(store: TableStore, work: Workload, load_id: str, layer: st
     # Materialise the merged days so the writes no longer read the tables they replace.
     shared_dir(work.spark)
     merged = merged.checkpoint(eager=True)
-    store.overwrite_partitions(merged, layer, state_name, [DATE_COL])
     published = hourly_from_state(merged).withColumn(DATE_COL, F.col("hour").cast("date"))
-    store.overwrite_partitions(published, layer, name, [DATE_COL])
+    # Both tables come from the same materialised merge, so they are written as concurrent
+    # jobs. If only one of them lands, a rerun of the load repairs the other: the state's load
+    # ids prevent double counting and the published days are rebuilt from the state.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(store.overwrite_partitions, merged, layer, state_name, [DATE_COL]),
+            pool.submit(store.overwrite_partitions, published, layer, name, [DATE_COL]),
+        ]
+        for write in writes:
+            write.result()
 
 
 def read_hourly_metrics(store: TableStore, layer: str = "gold", name: str = "hourly_metrics") -> DataFrame:
