@@ -5,7 +5,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tripmart.functions import parse_clock_text, trunc_day, trunc_hour, trunc_month
 from tripmart.operators.aggregates import percent_of_total
