@@ -54,3 +54,25 @@ def test_truncations_match_python(spark, stamps):
 def test_share_of_a_zero_total_is_null(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0)], "k string, v bigint")
     assert [r.percentage for r in percent_of_total(df, "v").collect()] == [None, None]
+
+
+def test_small_projection_and_filter_operators(spark):
+    from tripmart.functions import clock_timestamp
+    from tripmart.operators.filters import (
+        drop_incomplete,
+        filter_non_negative,
+        filter_not_null,
+        project_exclude,
+        project_rename,
+    )
+
+    rows = [(1, "a", 0.0, "2024-01-01 05:06:07"), (2, None, -1.0, None), (3, "c", float("nan"), "2024-01-02 00:00:00")]
+    df = spark.createDataFrame(rows, "id int, name string, amount double, ts string")
+    assert project_exclude(df, ["name", "ts"]).columns == ["id", "amount"]
+    assert project_rename(df, {"name": "label", "id": "key"}).columns == ["label", "key"]
+    assert sorted(r.id for r in filter_not_null(df, "name").collect()) == [1, 3]
+    # Spark orders NaN above every number, so a NaN amount passes the non-negative rule.
+    assert sorted(r.id for r in filter_non_negative(df, "amount").collect()) == [1, 3]
+    assert [r.id for r in drop_incomplete(df).collect()] == [1]
+    (first,) = df.where("id = 1").select(clock_timestamp("ts").alias("t")).collect()
+    assert first.t == dt.datetime(2024, 1, 1, 5, 6, 7)
