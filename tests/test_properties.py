@@ -113,3 +113,15 @@ def test_duplicate_profile_matches_brute_force(spark, data_root):
     repeated = counts.where("count >= 2").count()
     assert tuple(got) == (total, distinct, repeated, total - distinct)
     assert got.surplus_rows > 0
+
+
+def test_quarantine_and_rejects_account_for_every_row(work):
+    from tripmart.plans.silver import silver_rejects
+
+    dropped = B.trips_outside_period(work.raw_trips)
+    assert dropped.count() == work.raw_trips.count() - work.bronze_trips.count()
+    by_month = B.trips_outside_period_by_month(dropped).agg(F.sum("rows")).first()[0]
+    assert by_month == dropped.count()
+    rejected = silver_rejects(work.bronze_trips, work.zone_dim)
+    assert rejected.count() == work.bronze_trips.count() - work.silver.count()
+    assert rejected.columns[:-1] == work.bronze_trips.columns
