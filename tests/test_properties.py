@@ -125,3 +125,13 @@ def test_quarantine_and_rejects_account_for_every_row(work):
     rejected = silver_rejects(work.bronze_trips, work.zone_dim)
     assert rejected.count() == work.bronze_trips.count() - work.silver.count()
     assert rejected.columns[:-1] == work.bronze_trips.columns
+
+
+def test_calendar_audits_cover_the_whole_period(work):
+    from tripmart.plans import audits as U
+
+    coverage = U.weather_coverage(work.hourly_weather).collect()
+    assert len(coverage) == 31
+    assert all(0 <= r.hours_with_temperature <= r.hours_observed <= 24 for r in coverage)
+    gaps = U.hourly_trip_gaps(work.gold_hourly).count()
+    assert gaps + work.gold_hourly.count() == 744
