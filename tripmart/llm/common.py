@@ -53,3 +53,20 @@ def select_ids(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFram
 def power_of_two(n: float) -> int:
     """The smallest power of two that is at least `n`."""
     return 1 << max(0, math.ceil(math.log2(max(n, 1))))
+
+
+def labelled_sample(
+    df: DataFrame, labels: DataFrame, label: str, most_rows: int, id_column: str = "doc_id"
+) -> DataFrame:
+    """Rows of `df` with their label as an integer column `label`, for at most `most_rows` labels.
+
+    Labels are taken in the order of a hash of their id, so the same rows return on every run.
+    Rows whose id or label is null are left out.
+    """
+    chosen = (
+        labels.select(F.col(id_column), F.col(label).cast("int").alias("label"))
+        .dropna()
+        .orderBy(F.xxhash64(id_column), id_column, "label")
+        .limit(most_rows)
+    )
+    return df.drop("label").join(F.broadcast(chosen), id_column)

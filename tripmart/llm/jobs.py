@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, packing, simhash
+from tripmart.llm import bpe, exact_dedup, packing, quality_rules, simhash, toxicity
 from tripmart.llm.common import read_table
 
 
@@ -50,3 +50,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(documents, width=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, chosen by their checksum, is never learned from."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    return model.score(documents, "text", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge_documents(documents, read_table(spark, data_dir, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
