@@ -39,15 +39,13 @@ def ascii_lower(col):
     return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def select_ids(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
-    """Semi or anti join of a wide table with a table of ids.
+def sized(table: DataFrame) -> DataFrame:
+    """Store a narrow table and mark it for broadcast if it is small enough.
 
-    Few ids are broadcast, so that the wide rows stay where they are; many ids are joined by a
-    shuffle.
+    A larger one is joined by a shuffle, in which adaptive execution splits frequent keys.
     """
-    ids = cut_lineage(ids)
-    small = ids.count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(ids) if small else ids, column, how)
+    table = cut_lineage(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def power_of_two(n: float) -> int:

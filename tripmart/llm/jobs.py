@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, packing, quality_rules, simhash, toxicity
+from tripmart.llm import bpe, exact_dedup, packing, quality_rules, simhash, toxicity, warc
 from tripmart.llm.common import read_table
+from tripmart.session import new_run_dir
 
 
 def vocabulary(name: str) -> str:
@@ -68,3 +69,17 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(documents, read_table(spark, data_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives below the shared folder and list the records read back."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        F.col("key").try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"),
+        "url",
+    )

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import cut_lineage, select_ids
+from tripmart.llm.common import cut_lineage, sized
 from tripmart.llm.components import connected_components
 
 HASH_SEED = 42
@@ -118,4 +118,4 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(df.select(id_column, text_column), id_column, text_column, width)
     dropped = groups.filter(F.col(id_column) > F.col("component_id")).select(id_column).distinct()
-    return select_ids(df, dropped, id_column, "left_anti").select(*[f"`{c}`" for c in df.columns])
+    return df.join(sized(dropped), id_column, "left_anti").select(*[f"`{c}`" for c in df.columns])
