@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, packing, quality_rules, simhash, toxicity, warc
+from tripmart.llm import bpe, exact_dedup, licenses, packing, quality_rules, sharding, simhash, toxicity, warc
 from tripmart.llm.common import read_table
 from tripmart.session import new_run_dir
 
@@ -83,3 +83,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("refers_to").try_cast("long").alias("refers_to"),
         "url",
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, for shards of at most 64 MiB of text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    directory = sharding.shard_directory(documents, ["doc_id"])
+    return sharding.assign_shards(documents.select("doc_id", F.octet_length("text").alias("text_bytes")), directory, ["doc_id"])
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and wording."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
