@@ -11,11 +11,13 @@ import pandas as pd
 RAW_TABLES = ["yellow_trips", "zone_lookup", "weather_responses"]
 
 
-def duck_result(sql: str, data_dir: str) -> pd.DataFrame:
+def duck_result(sql: str, data_dir: str, cleaned_trips: str | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in RAW_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+    if cleaned_trips:
+        con.execute(f"CREATE VIEW silver_trips AS SELECT * FROM read_parquet('{cleaned_trips}/*.parquet')")
     return con.execute(sql).df()
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import argparse
 
 from tripmart.plans import jobs
+from tripmart.plans.bronze import PERIOD_END, PERIOD_START
 from tripmart.plans.refresh import refresh_layers
 from tripmart.session import build_session
 from tripmart.sources.files import TripInputs
@@ -26,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="rebuild bronze, silver and gold tables")
     refresh.add_argument("--input", required=True, help="folder with the raw trip, zone and weather files")
     refresh.add_argument("--root", required=True, help="shared folder for the layer tables")
+    refresh.add_argument("--start", default=PERIOD_START, help="first pickup time to load")
+    refresh.add_argument("--end", default=PERIOD_END, help="pickup time at which the load ends")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("name")
     run.add_argument("--input", required=True)
@@ -35,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "refresh":
-        report = refresh_layers(spark, TripInputs.from_dir(args.input), args.root)
+        report = refresh_layers(spark, TripInputs.from_dir(args.input), args.root, args.start, args.end)
         report.show(truncate=False)
     else:
         _job(args.name)(spark, args.input).write.mode("overwrite").parquet(args.output)

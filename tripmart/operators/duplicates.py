@@ -1,42 +1,23 @@
-"""Exact measurement of repeated rows with a small shuffle.
-
-Grouping by every column would shuffle whole rows. Instead rows are first counted per 64-bit
-hash of all columns: only 8 bytes and a count per distinct hash cross the network. A row whose
-hash occurs once is certainly unique. Only rows whose hash repeats (true copies, plus the rare
-collision) are then grouped by all their columns, which keeps the result exact.
-"""
+"""Exact measurement of repeated rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """One row `(total_rows, distinct_rows, repeated_records, surplus_rows)`, where rows equal
     in every column (NULL equal to NULL) are copies of one record.
 
-    The candidate hashes are joined back without a hint: adaptive execution sees their real
-    size after the hash-count stage and broadcasts them when small. The per-hash shuffle is
-    shared by both uses through exchange reuse.
+    The rows are read once and grouped by all columns; copies within a task are combined before
+    the shuffle.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    hashed = df.withColumn("__h", F.xxhash64(*cols))
-    per_hash = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
-    single_rows = per_hash.where(F.col("__n") == 1).select(F.count(F.lit(1))).scalar()
-    candidates = per_hash.where(F.col("__n") > 1).select("__h")
-    repeated = hashed.join(candidates, "__h", "left_semi").groupBy("__h", *cols).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    multi = repeated.agg(
-        F.count(F.lit(1)).alias("multi_distinct"),
-        F.count_if(F.col("__copies") >= 2).alias("repeated_records"),
-        F.coalesce(F.sum("__copies"), F.lit(0)).alias("multi_rows"),
-    )
-    total = single_rows + F.col("multi_rows")
-    distinct = single_rows + F.col("multi_distinct")
-    return multi.select(
-        total.cast("bigint").alias("total_rows"),
-        distinct.cast("bigint").alias("distinct_rows"),
-        F.col("repeated_records").cast("bigint").alias("repeated_records"),
-        (total - distinct).cast("bigint").alias("surplus_rows"),
+    records = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    total = F.coalesce(F.sum("__copies"), F.lit(0))
+    return records.agg(
+        total.alias("total_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("__copies") > 1).alias("repeated_records"),
+        (total - F.count(F.lit(1))).alias("surplus_rows"),
     )

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from tripmart.functions import round_half_even
 
 
+def _varies(x: str):
+    """Whether a column has two values. Its variance may be tiny but not zero when partial
+    variances of a constant column are merged."""
+    return F.min(x) < F.max(x)
+
+
 def _pearson(x: str, y: str):
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(_varies(x) & _varies(y), F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None = 2) -> DataFrame:
@@ -51,8 +57,8 @@ def ols_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     moments = both.agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp(x, y).alias("sxy"),
-        F.var_samp(x).alias("sxx"),
-        F.var_samp(y).alias("syy"),
+        F.when(_varies(x), F.var_samp(x)).alias("sxx"),
+        F.when(_varies(y), F.var_samp(y)).alias("syy"),
         F.avg(x).alias("mx"),
         F.avg(y).alias("my"),
     )

@@ -106,7 +106,7 @@ def weather_revisions(observations: DataFrame) -> DataFrame:
     re-fetched responses revise values; the hourly series keeps the latest."""
     timed = observations.where(F.col("observation_time").isNotNull())
     per_hour = timed.groupBy("observation_time").agg(
-        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("landing_id").alias("responses"),
         F.count_distinct("temperature").alias("temperatures"),
         F.count_distinct("precipitation").alias("precipitations"),
         (F.max("temperature") - F.min("temperature")).alias("temperature_spread"),

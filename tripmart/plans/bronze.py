@@ -157,7 +157,7 @@ def weather_response_root(responses: DataFrame) -> DataFrame:
         length("time").alias("time_count"),
         length("temperature_2m").alias("temperature_count"),
         length("precipitation").alias("precipitation_count"),
-        F.coalesce(F.col("error"), F.lit(False)).alias("is_error"),
+        (F.coalesce(F.col("error"), F.lit(False)) if "error" in responses.columns else F.lit(False)).alias("is_error"),
     )
 
 

@@ -92,7 +92,7 @@ def dashboard_datasets(series: DataFrame, daily_series: DataFrame) -> dict[str,
 def stack_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
     """The datasets in one long table `(dataset, row)`, each row as JSON text."""
     parts = [
-        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in datasets.items()
     ]
     out = parts[0]

@@ -1,6 +1,7 @@
 """Expected SQL (DuckDB dialect) stating what each job returns, over the raw tables
-`yellow_trips`, `zone_lookup` and `weather_responses` registered as views. The tests run it
-with DuckDB and compare the results with the Spark jobs."""
+`yellow_trips`, `zone_lookup` and `weather_responses` registered as views. Results that build on
+cleaned trips also read `silver_trips`, the stored result of that job. The tests run the SQL with
+DuckDB and compare the results with the Spark jobs."""
 
 from __future__ import annotations
 
@@ -10,7 +11,6 @@ from tripmart.plans import bronze as B
 from tripmart.plans import dashboard as D
 from tripmart.plans import gold as G
 from tripmart.plans import quality as Q
-from tripmart.plans import silver as S
 from tripmart.plans.sqltext import with_views
 
 BRONZE = [
@@ -19,8 +19,7 @@ BRONZE = [
     ("bronze_weather", B.BRONZE_WEATHER_VIEW),
     ("hourly_weather", B.HOURLY_WEATHER_VIEW),
 ]
-SILVER = BRONZE + [("silver_trips", S.SILVER_TRIPS_VIEW)]
-GOLD = SILVER + [("gold_hourly", G.GOLD_HOURLY_VIEW), ("gold_daily", G.GOLD_DAILY_VIEW)]
+GOLD = BRONZE + [("gold_hourly", G.GOLD_HOURLY_VIEW), ("gold_daily", G.GOLD_DAILY_VIEW)]
 SERIES = GOLD + [("hourly_series", D.HOURLY_SERIES_VIEW), ("daily_series", D.DAILY_SERIES_VIEW)]
 SHARES = SERIES + [("borough_share", D.BOROUGH_SHARE_VIEW)]
 
@@ -58,11 +57,6 @@ WHERE tpep_pickup_datetime IS NULL
 GROUP BY 1
 """
 
-SILVER_TRIPS_SQL = with_views(SILVER, "SELECT * FROM silver_trips")
-SILVER_TRIPS_ZONED_WEATHER_SQL = with_views(
-    BRONZE + [("silver_trips", S.SILVER_TRIPS_ZONED_WEATHER_VIEW)], "SELECT * FROM silver_trips"
-)
-
 SILVER_REJECTS_SQL = with_views(BRONZE, """
 SELECT reason, count(*) AS rows FROM (
   SELECT CASE WHEN t.total_amount IS NULL THEN 'amount_null'
@@ -98,11 +92,11 @@ GOLD_DAILY_BOROUGH_METRICS_SQL = with_views(GOLD, "SELECT * FROM gold_daily")
 
 CHECK_TRIP_DISTANCE_SQL = with_views(BRONZE, Q.CHECK_TRIP_DISTANCE_QUERY)
 CHECK_ZONE_IDS_UNIQUE_SQL = with_views(BRONZE, Q.CHECK_ZONE_IDS_UNIQUE_QUERY)
-CHECK_SILVER_NOT_NULL_SQL = with_views(SILVER, Q.CHECK_SILVER_NOT_NULL_QUERY)
+CHECK_SILVER_NOT_NULL_SQL = with_views(BRONZE, Q.CHECK_SILVER_NOT_NULL_QUERY)
 CHECK_WEATHER_HOURS_UNIQUE_SQL = with_views(BRONZE, Q.CHECK_WEATHER_HOURS_UNIQUE_QUERY)
 CHECK_TRIPS_FRESHNESS_SQL = with_views(BRONZE, Q.CHECK_TRIPS_FRESHNESS_QUERY)
 QUALITY_REPORT_SQL = with_views(
-    SILVER,
+    BRONZE,
     f"""
 SELECT * FROM ({Q.CHECK_TRIP_DISTANCE_QUERY})
 UNION ALL SELECT * FROM ({Q.CHECK_ZONE_IDS_UNIQUE_QUERY})
@@ -112,7 +106,7 @@ UNION ALL SELECT check_name, failures, passed FROM ({Q.CHECK_TRIPS_FRESHNESS_QUE
 """,
 )
 REFRESH_LAYERS_SQL = with_views(
-    SILVER,
+    BRONZE,
     f"""
 SELECT * FROM ({Q.CHECK_TRIP_DISTANCE_QUERY})
 UNION ALL SELECT 'zone_ids_unique', count(LocationID) - count(DISTINCT LocationID),
@@ -133,11 +127,11 @@ BOROUGH_SHARE_SQL = with_views(SHARES, D.BOROUGH_SHARE_QUERY)
 DASHBOARD_SUMMARY_SQL = with_views(SERIES, D.DASHBOARD_SUMMARY_QUERY)
 MAX_BOROUGH_TOTAL_SQL = with_views(SHARES, D.MAX_BOROUGH_TOTAL_QUERY)
 
-ZONE_HOURLY_METRICS_SQL = with_views(SILVER, A.ZONE_HOURLY_METRICS_QUERY)
-BOROUGH_HOURLY_METRICS_SQL = with_views(SILVER, A.BOROUGH_HOURLY_METRICS_QUERY)
-BOROUGH_FLOWS_SQL = with_views(SILVER, A.BOROUGH_FLOWS_QUERY)
-ZONE_FLOWS_SQL = with_views(SILVER, A.ZONE_FLOWS_QUERY)
-TOP_PICKUP_ZONES_SQL = with_views(SILVER, A.TOP_PICKUP_ZONES_QUERY)
+ZONE_HOURLY_METRICS_SQL = with_views(BRONZE, A.ZONE_HOURLY_METRICS_QUERY)
+BOROUGH_HOURLY_METRICS_SQL = with_views(BRONZE, A.BOROUGH_HOURLY_METRICS_QUERY)
+BOROUGH_FLOWS_SQL = with_views(BRONZE, A.BOROUGH_FLOWS_QUERY)
+ZONE_FLOWS_SQL = with_views(BRONZE, A.ZONE_FLOWS_QUERY)
+TOP_PICKUP_ZONES_SQL = with_views(BRONZE, A.TOP_PICKUP_ZONES_QUERY)
 BOROUGH_DAILY_SHARE_SQL = with_views(GOLD, A.BOROUGH_DAILY_SHARE_QUERY)
 BOROUGH_DAILY_MOVING_AVERAGE_SQL = with_views(GOLD, A.BOROUGH_DAILY_MOVING_AVERAGE_QUERY)
 BOROUGH_TOTALS_SQL = with_views(GOLD, A.BOROUGH_TOTALS_QUERY)
@@ -145,18 +139,18 @@ WEEKDAY_HOUR_PROFILE_SQL = with_views(SERIES, A.WEEKDAY_HOUR_PROFILE_QUERY)
 RAIN_EFFECT_SQL = with_views(SERIES, A.RAIN_EFFECT_QUERY)
 TEMPERATURE_BAND_PROFILE_SQL = with_views(SERIES, A.TEMPERATURE_BAND_PROFILE_QUERY)
 PEAK_HOUR_PER_DAY_SQL = with_views(GOLD, A.PEAK_HOUR_PER_DAY_QUERY)
-DAILY_METRICS_SQL = with_views(SILVER, A.DAILY_METRICS_QUERY)
-BOROUGH_HOUR_OF_DAY_PROFILE_SQL = with_views(SILVER, A.BOROUGH_HOUR_OF_DAY_PROFILE_QUERY)
-ZONE_DAILY_METRICS_SQL = with_views(SILVER, A.ZONE_DAILY_METRICS_QUERY)
+DAILY_METRICS_SQL = with_views(BRONZE, A.DAILY_METRICS_QUERY)
+BOROUGH_HOUR_OF_DAY_PROFILE_SQL = with_views(BRONZE, A.BOROUGH_HOUR_OF_DAY_PROFILE_QUERY)
+ZONE_DAILY_METRICS_SQL = with_views(BRONZE, A.ZONE_DAILY_METRICS_QUERY)
 
 WEATHER_COVERAGE_SQL = with_views(BRONZE, U.WEATHER_COVERAGE_QUERY)
 HOURLY_TRIP_GAPS_SQL = with_views(GOLD, U.HOURLY_TRIP_GAPS_QUERY)
 TRIP_RECORD_DUPLICATES_SQL = U.TRIP_RECORD_DUPLICATES_QUERY
 FARE_COMPONENT_AUDIT_SQL = with_views(BRONZE, U.FARE_COMPONENT_AUDIT_QUERY)
-TRIP_DURATION_PROFILE_SQL = with_views(SILVER, U.TRIP_DURATION_PROFILE_QUERY)
+TRIP_DURATION_PROFILE_SQL = with_views(BRONZE, U.TRIP_DURATION_PROFILE_QUERY)
 WEATHER_REVISIONS_SQL = with_views(BRONZE, U.WEATHER_REVISIONS_QUERY)
 
-STREAM_QUALITY_COUNTS_SQL = with_views(SILVER, """
+STREAM_QUALITY_COUNTS_SQL = with_views(BRONZE, """
 SELECT r.n AS rows_read, b.n AS bronze_rows, r.n - b.n AS quarantined_rows,
        b.neg AS negative_distance, s.n AS silver_rows
 FROM (SELECT count(*) AS n FROM yellow_trips) r,

@@ -113,7 +113,8 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.unmatched_dropoff_zones(_work(spark, data_dir).enriched())
+    work = _work(spark, data_dir)
+    return S.unmatched_dropoff_zones(S.zoned_trips(work.bronze_trips, work.zone_dim, work.zones_small))
 
 
 def trips_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ touches (dynamic partition overwrite) and a rerun of the same step gives the sam
 from __future__ import annotations
 
 import datetime as dt
+import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.functions import trunc_hour
@@ -85,7 +86,9 @@ def merge_hourly_load(store: TableStore, work: Workload, load_id: str, layer: st
     are rewritten in either table. An hour that already lists `load_id` is left unchanged,
     so applying a load twice, or again after a stop half-way, changes nothing.
     """
-    new = hourly_state(work.silver, load_id)
+    # The load is read once; its stored hours serve both to find the days it touches and to merge.
+    shared_dir(work.spark)
+    new = hourly_state(work.silver, load_id).checkpoint(eager=True)
     state_name = f"{name}_state"
     existing = store.try_read(layer, state_name)
     if existing is None:
@@ -95,7 +98,6 @@ def merge_hourly_load(store: TableStore, work: Workload, load_id: str, layer: st
         old = existing.join(touched, DATE_COL, "left_semi")
         merged = _merge_state(old, new, load_id)
     # Materialise the merged days so the writes no longer read the tables they replace.
-    shared_dir(work.spark)
     merged = merged.checkpoint(eager=True)
     published = hourly_from_state(merged).withColumn(DATE_COL, F.col("hour").cast("date"))
     # Both tables come from the same materialised merge, so they are written as concurrent
@@ -140,13 +142,18 @@ def next_day(day: dt.date) -> dt.date:
 
 def rerun_silver_days(store: TableStore, work: Workload, days: Sequence[dt.date],
                       layer: str = "silver", name: str = "trips_by_day") -> None:
-    """Rebuild silver for `days` only and replace just those days' partitions. Each day reads
-    only trips whose pickup lies in it (the predicate reaches the Parquet reader)."""
-    parts = [B.with_pickup_date(work.with_period(d.isoformat(), next_day(d).isoformat()).silver) for d in days]
-    rebuilt = parts[0]
-    for part in parts[1:]:
-        rebuilt = rebuilt.unionByName(part)
-    store.overwrite_partitions(rebuilt, layer, name, [DATE_COL])
+    """Rebuild silver for `days` only and replace just those days' partitions, in one scan of the
+    trips from the first to the last of them. A day that has no trips any more becomes empty."""
+    if not days:
+        return
+    period = work.with_period(min(days).isoformat(), next_day(max(days)).isoformat())
+    rebuilt = B.with_pickup_date(period.silver).where(F.col(DATE_COL).isin(list(days)))
+    counts = Observation("rows_per_day")
+    per_day = [F.count_if(F.col(DATE_COL) == F.lit(day)).alias(day.isoformat()) for day in sorted(set(days))]
+    store.overwrite_partitions(rebuilt.observe(counts, *per_day), layer, name, [DATE_COL])
+    for day, rows in counts.get.items():
+        if not rows:
+            store.clear_partition(layer, name, DATE_COL, day)
 
 
 def read_silver_by_day(store: TableStore, layer: str = "silver", name: str = "trips_by_day") -> DataFrame:
@@ -169,8 +176,9 @@ def _mark_done(store: TableStore, name: str, day: dt.date) -> None:
 
 def stage_trips_by_day(store: TableStore, work: Workload, name: str = "trips_by_day") -> DataFrame:
     """The period's bronze trips stored by pickup date (one pass over the raw files), so each
-    day can later be read on its own by partition pruning. A completed staging is recorded and
-    reused by later calls; an interrupted one is redone."""
+    day can later be read on its own by partition pruning. Every period has a table of its own.
+    A completed staging is recorded and reused by later calls; an interrupted one is redone."""
+    name = "_".join([name, *(re.sub(r"\D", "", str(bound)) for bound in (work.start, work.end))])
     staged_marker = f"{name}_staged"
     period_start = dt.date.fromisoformat(str(work.start)[:10])
     if period_start not in _done(store, staged_marker):

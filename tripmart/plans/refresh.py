@@ -100,11 +100,13 @@ def publish_gold(store: TableStore, report: DataFrame, silver: DataFrame) -> Dat
     return report
 
 
-def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str) -> DataFrame:
-    """Rebuild every layer under `root` and return the stored check report."""
+def refresh_layers(spark: SparkSession, inputs: TripInputs, root: str,
+                   start: str = B.PERIOD_START, end: str = B.PERIOD_END) -> DataFrame:
+    """Rebuild every layer under `root` from the trips picked up in `[start, end)` and return the
+    stored check report."""
     store = TableStore(spark, root)
     bronze_obs, silver_obs = Observation("bronze_checks"), Observation("silver_checks")
-    bronze = load_bronze(store, Workload(spark, inputs), bronze_obs)
+    bronze = load_bronze(store, Workload(spark, inputs, start, end), bronze_obs)
     silver = build_silver(store, bronze, silver_obs)
     report = observed_checks(spark, bronze_obs, silver_obs, bronze["zones"])
     return publish_gold(store, report, silver)

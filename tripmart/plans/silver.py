@@ -44,42 +44,41 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def enriched_trips(
-    bronze: DataFrame,
-    zone_dim: DataFrame,
-    weather: DataFrame,
-    weather_tz: str | None = None,
-    zones_small: bool | None = None,
-    weather_small: bool | None = None,
-) -> DataFrame:
-    """Bronze trips that pass the cleaning rules, with every bronze column, the zone names,
-    the weather, and two flags: `dropoff_found` (the drop-off id matched a zone) and
-    `weather_found` (the pickup hour has an observation).
+def zoned_trips(bronze: DataFrame, zone_dim: DataFrame, zones_small: bool | None = None) -> DataFrame:
+    """Bronze trips that pass the cleaning rules, with every bronze column, the zone names and
+    the flag `dropoff_found` (the drop-off id matched a zone).
 
     Rules: `total_amount >= 0` (NULL fails) and a pickup zone with a non-NULL borough. The
     pickup lookup is therefore an inner join against the zones that have a borough.
     """
     if zones_small is None:
         zones_small = has_at_most(zone_dim, DIMENSION_BROADCAST_ROWS)
-    if weather_small is None:
-        weather_small = has_at_most(weather, SERIES_BROADCAST_ROWS)
     pickup_zones = _maybe_broadcast(zone_dim.where(F.col("borough").isNotNull()), zones_small)
     dropoff_zones = _maybe_broadcast(zone_dim.withColumn("dropoff_found", F.lit(True)), zones_small)
-    hours = _maybe_broadcast(weather.withColumn("weather_found", F.lit(True)), weather_small)
 
     paid = bronze.where(F.col("total_amount") >= 0)
     picked = lookup(paid, pickup_zones, "PULocationID", "location_id",
                     {"borough": "pickup_borough", "zone": "pickup_zone"}, how="inner")
     dropped = lookup(picked, dropoff_zones, "DOLocationID", "location_id",
                      {"borough": "dropoff_borough", "zone": "dropoff_zone", "dropoff_found": "dropoff_found"})
-    enriched = join_time_bucket(dropped, hours, PICKUP, "observation_time",
+    return dropped.withColumn("dropoff_found", F.coalesce(F.col("dropoff_found"), F.lit(False)))
+
+
+def enriched_trips(
+    bronze: DataFrame,
+    zone_dim: DataFrame,
+    weather: DataFrame,
+    weather_tz: str | None = None,
+    zones_small: bool | None = None,
+    weather_small: bool | None = None,
+) -> DataFrame:
+    """`zoned_trips` with the weather of the pickup hour and the flag `weather_found`."""
+    if weather_small is None:
+        weather_small = has_at_most(weather, SERIES_BROADCAST_ROWS)
+    hours = _maybe_broadcast(weather.withColumn("weather_found", F.lit(True)), weather_small)
+    enriched = join_time_bucket(zoned_trips(bronze, zone_dim, zones_small), hours, PICKUP, "observation_time",
                                 ["temperature", "precipitation", "weather_found"], fact_tz=weather_tz)
-    return enriched.withColumns(
-        {
-            "dropoff_found": F.coalesce(F.col("dropoff_found"), F.lit(False)),
-            "weather_found": F.coalesce(F.col("weather_found"), F.lit(False)),
-        }
-    )
+    return enriched.withColumn("weather_found", F.coalesce(F.col("weather_found"), F.lit(False)))
 
 
 def silver_trips(bronze: DataFrame, zone_dim: DataFrame, weather: DataFrame, weather_tz: str | None = None) -> DataFrame:
@@ -108,9 +107,9 @@ def count_by(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
 
 
-def unmatched_dropoff_zones(enriched: DataFrame) -> DataFrame:
+def unmatched_dropoff_zones(zoned: DataFrame) -> DataFrame:
     """Drop-off ids of cleaned trips that match no zone (NULL is its own group), with counts."""
-    unmatched = enriched.where(~F.col("dropoff_found"))
+    unmatched = zoned.where(~F.col("dropoff_found"))
     return unmatched.groupBy(F.col("DOLocationID").alias("dolocationid")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -123,30 +122,3 @@ def trips_without_weather(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("temperature").isNull()).cast("bigint").alias("null_temperature"),
         F.count_if(F.col("precipitation").isNull()).cast("bigint").alias("null_precipitation"),
     )
-
-
-# Expected results as DuckDB SQL for silver, over the bronze views.
-def _silver_view(weather_hour: str) -> str:
-    """Silver as DuckDB SQL, shaped like the Spark plan: the amount rule first, an inner join to
-    zones that have a borough, then the drop-off and weather lookups."""
-    return f"""
-SELECT paid.tpep_pickup_datetime, paid.tpep_dropoff_datetime, paid.passenger_count,
-       paid.trip_distance, paid.total_amount,
-       pu.Borough AS pickup_borough, pu.Zone AS pickup_zone,
-       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
-       hw.temperature, hw.precipitation
-FROM (SELECT * FROM bronze_trips WHERE total_amount >= 0) AS paid
-JOIN (SELECT LocationID, Borough, Zone FROM bronze_zones WHERE Borough IS NOT NULL) AS pu
-  ON pu.LocationID = paid.PULocationID
-LEFT JOIN bronze_zones AS dz ON dz.LocationID = paid.DOLocationID
-LEFT JOIN hourly_weather AS hw ON hw.observation_time = {weather_hour}
-"""
-
-
-# Expected results as DuckDB SQL for silver, over the bronze views.
-SILVER_TRIPS_VIEW = _silver_view("date_trunc('hour', paid.tpep_pickup_datetime)")
-
-# The pickup clock read in New York and moved to UTC before flooring.
-SILVER_TRIPS_ZONED_WEATHER_VIEW = _silver_view(
-    "date_trunc('hour', timezone('UTC', timezone('America/New_York', paid.tpep_pickup_datetime)))"
-)

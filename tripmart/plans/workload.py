@@ -16,6 +16,7 @@ from tripmart.operators.joins import DIMENSION_BROADCAST_ROWS, SERIES_BROADCAST_
 from tripmart.plans import bronze as B
 from tripmart.plans import gold as G
 from tripmart.plans import silver as S
+from tripmart.session import shared_dir
 from tripmart.sources.files import TripInputs
 
 
@@ -33,14 +34,13 @@ class Workload:
         return cls(spark, TripInputs.from_dir(folder), **kwargs)
 
     def with_period(self, start, end) -> "Workload":
-        """The same inputs over another trip period, sharing the dimension frames and their
-        size checks (they do not depend on the period)."""
+        """The same inputs over another trip period, sharing the frames and size checks made so
+        far that do not depend on the period."""
         other = Workload(self.spark, self.inputs, start, end)
-        for name in ("raw_zones", "raw_weather", "bronze_zones", "zone_dim", "zones_small",
+        for name in ("raw_trips", "raw_zones", "raw_weather", "bronze_zones", "zone_dim", "zones_small",
                      "bronze_weather", "hourly_weather", "weather_small"):
-            setattr(other, name, getattr(self, name))
-        if "raw_trips" in self.__dict__:
-            other.raw_trips = self.raw_trips
+            if name in self.__dict__:
+                setattr(other, name, self.__dict__[name])
         return other
 
     def with_trips(self, trips: DataFrame) -> "Workload":
@@ -49,6 +49,14 @@ class Workload:
         other.raw_trips = trips
         return other
 
+    def with_loaded_dimensions(self) -> "Workload":
+        """The same workload with its zone and weather tables computed and stored now."""
+        other = self.with_period(self.start, self.end)
+        shared_dir(self.spark)
+        other.zone_dim = self.zone_dim.checkpoint(eager=True)
+        other.hourly_weather = self.hourly_weather.checkpoint(eager=True)
+        return other
+
     @cached_property
     def raw_trips(self) -> DataFrame:
         return self.inputs.read_trips(self.spark)

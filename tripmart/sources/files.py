@@ -89,8 +89,9 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup, from a CSV export with a header row or from Parquet."""
-    return _by_extension(spark, path, csv_ok=True)
+    """The zone lookup, from a CSV export with a header row or from Parquet. Exports that name
+    the id `Location ID` are accepted."""
+    return _by_extension(spark, path, csv_ok=True).withColumnRenamed("Location ID", "LocationID")
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:

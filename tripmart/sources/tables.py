@@ -7,7 +7,6 @@ table is replaced as a whole with `replace`, or partition by partition with
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,6 @@ from tripmart.session import shared_dir
 MAX_CONCURRENT_WRITES = 8
 
 
-def _without_scheme(path: str) -> str:
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
-
-
 class TableStore:
     """Bronze, silver and gold tables kept as Parquet folders below one root."""
 
@@ -42,8 +37,10 @@ class TableStore:
             df = self.read(layer, name)
             df.schema  # resolves the file listing
             return df
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write `df` as the whole table, replacing any earlier content, and return the stored
@@ -56,9 +53,23 @@ class TableStore:
         return self.read(layer, name)
 
     def _reads(self, df: DataFrame, layer: str, name: str) -> bool:
-        """True when `df` reads files of the table (an overwrite would delete its own input)."""
-        target = _without_scheme(self.path(layer, name)) + "/"
-        return any(_without_scheme(f).startswith(target) for f in df.inputFiles())
+        """True when `df` reads the table (an overwrite would delete its own input).
+
+        Compares the folders that the plan scans, so no input files are listed."""
+        target = self._folder(self.path(layer, name))
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+                roots = leaf.relation().location().rootPaths()
+                for root in (self._folder(roots.apply(i).toString()) for i in range(roots.size())):
+                    if root == target or root.startswith(f"{target}/") or target.startswith(f"{root}/"):
+                        return True
+        return False
+
+    def _folder(self, path: str) -> str:
+        """The path as its file system names it: with scheme, authority and no trailing slash."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
     def _overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -95,8 +106,8 @@ class TableStore:
             .parquet(self.path(layer, name))
         )
 
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+    def clear_partition(self, layer: str, name: str, column: str, value: object) -> None:
+        """Leave one partition without rows."""
+        table = self.read(layer, name).drop(column)
+        empty = self.spark.createDataFrame([], table.schema)
+        empty.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{column}={value}")

@@ -12,8 +12,9 @@ shared storage, so a restart resumes exactly where the last committed batch ende
   result table. State size is one row per hour or per day and borough.
 - Quality counters are one global aggregate republished after every batch.
 
-The zone and weather tables are static sides of stream-static joins, checked for size and
-broadcast once when the job starts.
+The zone and weather tables are static sides of stream-static joins. They are stored in the
+checkpoint folder and checked for size when the job starts, so later changes of their raw files
+take effect at the next start.
 """
 
 from __future__ import annotations
@@ -87,11 +88,9 @@ def start_bronze(spark: SparkSession, settings: StreamSettings, store: TableStor
     in_period = in_time_range(PICKUP, start, end)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.where(in_period).write.mode("overwrite").parquet(_batch_path(bronze_path, batch_id))
         outside = batch.where(F.coalesce(~in_period, F.lit(True)))
         outside.write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
-        batch.unpersist()
 
     writer = read_trip_stream(spark, settings).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", settings.checkpoint).queryName("bronze_trips_stream")
@@ -116,7 +115,7 @@ def cleaned_stream(stream: DataFrame, work: Workload) -> DataFrame:
 
 def start_silver(spark: SparkSession, settings: StreamSettings, store: TableStore, work: Workload) -> StreamingQuery:
     """Append cleaned trips to the silver table through the exactly-once file sink."""
-    silver = cleaned_stream(read_trip_stream(spark, settings), work)
+    silver = cleaned_stream(read_trip_stream(spark, settings), work.with_loaded_dimensions())
     writer = (
         silver.writeStream.format("parquet")
         .option("path", store.path("silver", "trips_stream"))
@@ -151,14 +150,14 @@ def _start_complete(aggregated: DataFrame, settings: StreamSettings, store: Tabl
 def start_hourly_metrics(spark: SparkSession, settings: StreamSettings, store: TableStore,
                          work: Workload) -> StreamingQuery:
     """Keep the hourly gold table current as trips arrive, late ones included."""
-    silver = cleaned_stream(read_trip_stream(spark, settings), work)
+    silver = cleaned_stream(read_trip_stream(spark, settings), work.with_loaded_dimensions())
     return _start_complete(G.gold_hourly_metrics(silver), settings, store, "gold", "hourly_metrics_stream")
 
 
 def start_daily_borough_metrics(spark: SparkSession, settings: StreamSettings, store: TableStore,
                                 work: Workload) -> StreamingQuery:
     """Keep the daily per-borough gold table current as trips arrive."""
-    silver = cleaned_stream(read_trip_stream(spark, settings), work)
+    silver = cleaned_stream(read_trip_stream(spark, settings), work.with_loaded_dimensions())
     return _start_complete(G.gold_daily_borough_metrics(silver), settings, store, "gold", "daily_borough_metrics_stream")
 
 
@@ -166,7 +165,8 @@ def start_quality_counts(spark: SparkSession, settings: StreamSettings, store: T
                          work: Workload) -> StreamingQuery:
     """Running counters of the trip stream: rows read, kept, quarantined, with a negative
     distance, and cleaned."""
-    zone_dim, weather, zones_small, weather_small = _static_dimensions(work)
+    work = work.with_loaded_dimensions()
+    zone_dim, zones_small = work.zone_dim, work.zones_small
     stream = read_trip_stream(spark, settings)
     in_period = F.coalesce(in_time_range(PICKUP, work.start, work.end), F.lit(False))
     known = zone_dim.where(F.col("borough").isNotNull()).select(
