@@ -157,15 +157,15 @@ def bytes_to_letters(word: bytes) -> str:
 class TokenCache:
     """Remembered token ids of text chunks, which are looked up once for each batch of texts."""
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]]):
-        self._learn, self._known = learn, {}
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], most_chunks: int):
+        self._learn, self._most, self._known = learn, most_chunks, {}
 
     def tokens(self, chunked: pa.ListArray) -> list[np.ndarray]:
         """Token ids of each list of chunks, from the ids of its distinct chunks."""
         coded = chunked.flatten().dictionary_encode()
         chunks = coded.dictionary.to_pylist()
-        if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
+        if len(self._known) > self._most:  # forget all but the words in use, which hold the frequent ones
+            self._known = {chunk: self._known[chunk] for chunk in chunks if chunk in self._known}
         new = [chunk for chunk in chunks if chunk not in self._known]
         self._known.update(zip(new, self._learn(new) if new else ()))
         raw = [self._known[chunk] for chunk in chunks]
@@ -196,7 +196,7 @@ class Codec:
         self._names = np.empty(max(names.values()) + 1, object)
         for name, i in names.items():
             self._names[i] = name
-        self._cache = TokenCache(self._learn)
+        self._cache = TokenCache(self._learn, CACHED_CHUNKS)
 
     def _merge(self, word: bytes) -> list[int]:
         return [token.id for token in self._library.model.tokenize(bytes_to_letters(word))]

@@ -25,6 +25,7 @@ from tripmart.llm.common import SLICE_ROWS, cut_lineage, power_of_two
 
 SEQUENCE_TOKENS = 2048
 RANKED_TOGETHER = 50_000  # pieces of one length that a task numbers on average
+CACHED_CHUNKS = 300_000
 END_TOKEN = 1
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,7 +48,7 @@ class ByteCodec:
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self._token_bytes[i] = len(token)
-        self._cache = TokenCache(self._learn)
+        self._cache = TokenCache(self._learn, CACHED_CHUNKS)
 
     def _learn(self, chunks: list[str]) -> list[bytes]:
         """Encode all chunks as one text, in which each starts a word, and cut the tokens apart."""
