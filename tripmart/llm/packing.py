@@ -194,4 +194,6 @@ def pack_documents(
     `offset`. `path` names a byte-level vocabulary file.
     """
     cut = df.select(F.col(id_column), cut_document(F.col(text_column), path, size).alias("_pieces"))
-    return pack_pieces(cut.select(id_column, F.inline("_pieces")), [id_column, "start"], size)
+    # Every document has a piece, so `outer` adds no row; without it Spark would first cut all
+    # documents once more, only to filter out those without pieces.
+    return pack_pieces(cut.select(id_column, F.inline_outer("_pieces")), [id_column, "start"], size)
