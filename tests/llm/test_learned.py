@@ -32,7 +32,9 @@ def test_held_out_quality_and_toxicity(spark, data_root):
     labels = read_table(spark, folder, "labels")
     scored = jobs.score_toxicity(spark, folder).join(labels, "doc_id").filter("held_out").toPandas()
     assert (scored.predicted == scored.toxic).mean() > 0.97 and scored.score.between(0, 1).all()
-    judged = jobs.judge_quality(spark, folder).join(labels, "doc_id").filter("not base_failed").toPandas()
+    learned = F.col("doc_id") % 3 != 0
+    judged = quality_rules.judge_documents(read_table(spark, folder, "documents"), labels.filter(learned))
+    judged = judged.join(labels.filter(~learned), "doc_id").filter("not base_failed").toPandas()
     assert (judged.kept == (judged.quality == 1)).mean() > 0.97
 
 
