@@ -16,7 +16,7 @@ from tripmart.plans.bronze import PERIOD_END, PERIOD_START
 from tripmart.sources.files import TRIP_SCHEMA
 
 
-def _calendar(spark: SparkSession, start, end, step: str, name: str) -> DataFrame:
+def calendar(spark: SparkSession, start, end, step: str, name: str) -> DataFrame:
     """Every `step` ('1 hour', '1 day') from `start` up to, not including, `end`. The calendar
     is generated from its bounds, so its size depends on the period only."""
     last = clock_literal(end) - F.expr(f"INTERVAL {step}")
@@ -28,7 +28,7 @@ def _calendar(spark: SparkSession, start, end, step: str, name: str) -> DataFram
 def weather_coverage(hourly: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """For every day of the period: hours observed, and hours with a temperature and with a
     precipitation value (0 where nothing matches)."""
-    days = _calendar(hourly.sparkSession, start, end, "1 day", "day")
+    days = calendar(hourly.sparkSession, start, end, "1 day", "day")
     counts = hourly.groupBy(trunc_day("observation_time").alias("day")).agg(
         F.count(F.lit(1)).alias("hours_observed"),
         F.count("temperature").alias("hours_with_temperature"),
@@ -49,7 +49,7 @@ def hourly_trip_gaps(hourly: DataFrame, start=PERIOD_START, end=PERIOD_END) -> D
 
     `hourly` has one row per hour, so its rows inside the period are bounded by the period's
     hour count; within the broadcast bound they are shipped to every task."""
-    hours = _calendar(hourly.sparkSession, start, end, "1 hour", "hour")
+    hours = calendar(hourly.sparkSession, start, end, "1 hour", "hour")
     present = hourly.select("hour").where(in_time_range("hour", start, end))
     if _hours_in(start, end) <= SERIES_BROADCAST_ROWS:
         present = F.broadcast(present)

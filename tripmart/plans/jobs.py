@@ -17,7 +17,10 @@ from tripmart.plans import analytics as A
 from tripmart.plans import audits as U
 from tripmart.plans import bronze as B
 from tripmart.plans import dashboard as D
+from tripmart.plans import forecast as P
 from tripmart.plans import maintenance as M
+from tripmart.plans import months as R
+from tripmart.plans import operations as O
 from tripmart.plans import quality as Q
 from tripmart.plans import silver as S
 from tripmart.plans.refresh import refresh_layers, stored_observations
@@ -113,8 +116,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, data_dir)
-    return S.unmatched_dropoff_zones(S.zoned_trips(work.bronze_trips, work.zone_dim, work.zones_small))
+    return S.unmatched_dropoff_zones(_work(spark, data_dir).zoned_trips)
 
 
 def trips_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,6 +291,35 @@ def zone_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zone_daily_metrics(_work(spark, data_dir).silver)
 
 
+# Operations -------------------------------------------------------------------------------
+
+def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.zone_hourly_balance(_work(spark, data_dir).zoned_trips)
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.zone_travel_times(_work(spark, data_dir).zoned_trips)
+
+
+def daily_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir)
+    return O.daily_fleet_peak(work.zoned_trips, work.start, work.end)
+
+
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir)
+    return O.demand_anomalies(work.zoned_trips, work.start, work.end)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the last week of the month and store the errors of the model beside it."""
+    store = _store(spark, "demand_forecast")
+    series = store.replace(_work(spark, data_dir).hourly_series, "gold", "hourly_series")
+    forecast = store.replace(P.forecast_demand(series), "forecast", "hourly_demand")
+    store.replace(P.forecast_errors(forecast), "quality", "forecast_errors")
+    return forecast.drop("usual")
+
+
 # Audits -----------------------------------------------------------------------------------
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +354,22 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 RERUN_DAY = dt.date(2024, 1, 15)
 
 
+# Months that are loaded one after another; each ends where the next begins.
+MONTHS = [
+    ("2023-12-01 00:00:00", "2024-01-01 00:00:00"),
+    ("2024-01-01 00:00:00", "2024-02-01 00:00:00"),
+    ("2024-02-01 00:00:00", "2024-03-01 00:00:00"),
+]
+
+
+def refresh_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load several months into the same tables and report what each holds."""
+    work, store = _work(spark, data_dir), _store(spark, "months")
+    for start, end in MONTHS:
+        R.load_period(store, work.with_period(start, end))
+    return R.period_report(store, MONTHS)
+
+
 def silver_day_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver partitioned by pickup day, then rebuild one day in place."""
     work, store = _work(spark, data_dir), _store(spark, "silver_by_day")

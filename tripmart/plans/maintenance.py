@@ -129,6 +129,31 @@ def hourly_from_state(state: DataFrame) -> DataFrame:
     )
 
 
+# Late weather ------------------------------------------------------------------------------
+
+def correct_hourly_weather(store: TableStore, work: Workload, layer: str = "gold",
+                           name: str = "hourly_metrics") -> DataFrame:
+    """Give the stored hourly gold table the weather that `work` knows by now; return the changed hours.
+
+    Trips are not read. The changes are stored as `<name>_corrections` before the table is replaced,
+    so a rerun after a stop between the two finds them again; a rerun after both changes nothing.
+    """
+    stored = store.read(layer, name)
+    latest = work.hourly_weather.toDF("hour", "new_temperature", "new_precipitation")
+    compared = stored.join(latest, "hour", "left")
+    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in ("temperature", "precipitation")]
+    changed = compared.where(~(same[0] & same[1])).select(
+        "hour", "total_trips",
+        F.col("temperature").alias("old_temperature"), "new_temperature",
+        F.col("precipitation").alias("old_precipitation"), "new_precipitation",
+    )
+    changes = store.replace(changed, layer, f"{name}_corrections")
+    if not changes.isEmpty():
+        revised = {c: F.col(f"new_{c}") for c in ("temperature", "precipitation")}
+        store.replace(compared.withColumns(revised).select(*stored.columns), layer, name)
+    return changes
+
+
 # Silver partitioned by pickup day --------------------------------------------------------
 
 def store_silver_by_day(store: TableStore, work: Workload, layer: str = "silver", name: str = "trips_by_day") -> None:

@@ -108,6 +108,11 @@ class Workload:
             zones_small=self.zones_small, weather_small=self.weather_small,
         )
 
+    @cached_property
+    def zoned_trips(self) -> DataFrame:
+        """Cleaned trips with their zones; the same rows as silver, without reading any weather."""
+        return S.zoned_trips(self.bronze_trips, self.zone_dim, self.zones_small)
+
     @cached_property
     def silver(self) -> DataFrame:
         return self.enriched().select(*S.SILVER_COLUMNS)

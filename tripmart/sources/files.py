@@ -56,17 +56,18 @@ def scan_csv(
     schema: StructType | None = None,
     sep: str = ",",
     multi_line: bool = False,
+    infer: bool = True,
 ) -> DataFrame:
     """CSV with a header row. Doubled quotes inside quoted fields are honoured; types are
     inferred unless a schema is given (declare one for large inputs: inference reads the data
-    twice)."""
+    twice). Without `infer` all columns are text."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
     reader = reader.option("multiLine", multi_line)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
     return reader.csv(path)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON documents, one document per file (multi-line), one row per document."""
     reader = spark.read.option("multiLine", True)
     if schema is not None:
@@ -74,13 +75,8 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.json(path)
 
 
-def _by_extension(spark: SparkSession, path: str, csv_ok: bool = False, json_ok: bool = False) -> DataFrame:
-    lowered = path.lower().rstrip("/")
-    if csv_ok and lowered.endswith(".csv"):
-        return scan_csv(spark, path)
-    if json_ok and lowered.endswith(".json"):
-        return scan_json(spark, path)
-    return scan_parquet(spark, path)
+def _has_suffix(path: str, suffix: str) -> bool:
+    return path.lower().rstrip("/").endswith(suffix)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -88,10 +84,35 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path)
 
 
+# Columns of the zone lookup that hold numbers; all others are text.
+ZONE_NUMBERS = {"OBJECTID": "bigint", "Shape_Leng": "double", "Shape_Area": "double", "LocationID": "int"}
+
+
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup, from a CSV export with a header row or from Parquet. Exports that name
-    the id `Location ID` are accepted."""
-    return _by_extension(spark, path, csv_ok=True).withColumnRenamed("Location ID", "LocationID")
+    """The zone lookup, from a CSV export with a header row or from Parquet.
+
+    Exports that name the id `Location ID` are accepted. Texts of a CSV export stay as they are,
+    blanks included; empty ones are NULL, and so are numbers that cannot be read.
+    """
+    if not _has_suffix(path, ".csv"):
+        return scan_parquet(spark, path)
+    header = scan_csv(spark, path, multi_line=True, infer=False).withColumnRenamed("Location ID", "LocationID")
+    return header.select(
+        *[
+            F.col(f"`{c}`").try_cast(ZONE_NUMBERS[c]).alias(c) if c in ZONE_NUMBERS else F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c)
+            for c in header.columns
+        ]
+    )
+
+
+# A landed weather response as a JSON document; only refused requests have `error` and `reason`.
+WEATHER_DOCUMENT = """
+    landing_id string, load_id string, fetched_at string, latitude double, longitude double,
+    generationtime_ms double, utc_offset_seconds int, timezone string, timezone_abbreviation string,
+    elevation double, hourly_units struct<time: string, temperature_2m: string, precipitation: string>,
+    hourly struct<time: array<string>, temperature_2m: array<double>, precipitation: array<double>>,
+    error boolean, reason string
+"""
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -99,18 +120,15 @@ def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:
 
     A response as the API returns it carries no landing id or fetch time. For JSON documents
     without them, the landed file's path becomes `landing_id` (unique per response) and its
-    modification time `fetched_at`; a textual `fetched_at` is read as a timestamp.
+    modification time `fetched_at`.
     """
-    docs = _by_extension(spark, path, json_ok=True)
-    if not path.lower().rstrip("/").endswith(".json"):
-        return docs
-    if "landing_id" not in docs.columns:
-        docs = docs.withColumn("landing_id", F.col("_metadata.file_path"))
-    if "fetched_at" not in docs.columns:
-        docs = docs.withColumn("fetched_at", F.col("_metadata.file_modification_time"))
-    elif dict(docs.dtypes)["fetched_at"] == "string":
-        docs = docs.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
-    return docs
+    if not _has_suffix(path, ".json"):
+        return scan_parquet(spark, path)
+    fetched = F.col("fetched_at").try_cast("timestamp")
+    return scan_json(spark, path, WEATHER_DOCUMENT).withColumns({
+        "landing_id": F.coalesce("landing_id", F.col("_metadata.file_path")),
+        "fetched_at": F.coalesce(fetched, F.col("_metadata.file_modification_time")),
+    })
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ table is replaced as a whole with `replace`, or partition by partition with
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -106,6 +107,13 @@ class TableStore:
             .parquet(self.path(layer, name))
         )
 
+    def replace_partition(self, df: DataFrame, layer: str, name: str, column: str, value: str) -> DataFrame:
+        """Write `df` as one whole partition, which may become empty, and return its stored rows.
+        Other partitions stay as they are."""
+        path = f"{self.path(layer, name)}/{column}={quote(value, safe='')}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def clear_partition(self, layer: str, name: str, column: str, value: object) -> None:
         """Leave one partition without rows."""
         table = self.read(layer, name).drop(column)
