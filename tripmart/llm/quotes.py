@@ -77,16 +77,20 @@ def thread_roots(links: DataFrame) -> DataFrame:
     """For each reply the first message of its conversation and the number of steps to it.
 
     Every round doubles the steps that are followed, so a chain of a thousand replies takes ten.
+    Replies that have reached the first message take no part in later rounds.
     """
-    paths = cut_lineage(links.select("id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        onward = paths.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = cut_lineage(paths.join(onward, "root", "left"))
-        paths = joined.select(
-            "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+    first_step = links.select("id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth"))
+    paths = cut_lineage(first_step.withColumn("open", F.lit(True)))
+    while not paths.filter("open").isEmpty():
+        onward = paths.toDF("root", "next", "more", "further")
+        moved = paths.filter("open").join(onward, "root", "left").select(
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("further", F.lit(False)).alias("open"),
         )
-        if joined.filter("next is not null").isEmpty():
-            return paths
+        paths = cut_lineage(paths.filter("not open").unionByName(moved))
+    return paths.drop("open")
 
 
 def build_conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
