@@ -5,12 +5,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm import bpe, exact_dedup, licenses, packing, sharding, simhash, warc
+from tripmart.llm import bpe, common, exact_dedup, licenses, packing, sharding, simhash, warc
 from tripmart.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, fingerprint_ string"
@@ -165,3 +166,12 @@ def test_shards_fit_their_limit(docs, no_docs, spark, tmp_path):
     assert sharding.shard_directory(no_docs, ["doc_id"]).count() == 0
     sharding.write_shards(many, f"{tmp_path}/s", ["doc_id"], most_bytes=9000)
     assert spark.read.parquet(f"{tmp_path}/s").count() == 3000
+
+
+def test_slices_hold_every_text_and_little_more_than_their_limit(monkeypatch):
+    monkeypatch.setattr(common, "SLICE_BYTES", 10)
+    texts = ["a" * n for n in (4, 6, 1, 25, 0, 10)] + [None, "é" * 5, "", "b"]
+    parts = [part.to_pylist() for part in common.slices(pa.array(texts, pa.string()))]
+    assert sum(parts, []) == texts
+    assert [len(part) for part in parts] == [2, 1, 1, 3, 2, 1]
+    assert list(common.slices(pa.array([], pa.string()))) == []

@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm.common import SLICE_ROWS
+from tripmart.llm.common import slices
 
 NEVER = np.iinfo(np.int32).max
 CACHED_CHUNKS = 500_000
@@ -248,8 +248,8 @@ def encode_text(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         found: list[np.ndarray] = []
-        for at in range(0, len(texts), SLICE_ROWS):
-            found += codec(path).encode(texts.slice(at, SLICE_ROWS))
+        for part in slices(texts):
+            found += codec(path).encode(part)
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.array([], np.int32))
 

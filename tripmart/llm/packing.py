@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import TokenCache, letters_to_bytes
-from tripmart.llm.common import SLICE_ROWS, cut_lineage, power_of_two
+from tripmart.llm.common import cut_lineage, power_of_two, slices
 
 SEQUENCE_TOKENS = 2048
 RANKED_TOGETHER = 50_000  # pieces of one length that a task numbers on average
@@ -90,8 +90,8 @@ def cut_document(text: Column, path: str, size: int = SEQUENCE_TOKENS) -> Column
     @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         counts, rows = [0], []
-        for at in range(0, len(texts), SLICE_ROWS):
-            for ids in byte_codec(path).encode(texts.slice(at, SLICE_ROWS)):
+        for part in slices(texts):
+            for ids in byte_codec(path).encode(part):
                 ids = ids.astype("<u4").tobytes() + END_TOKEN.to_bytes(4, "little")
                 total = len(ids) // 4
                 for start in range(0, total, size):
