@@ -91,3 +91,11 @@ def test_quality_counters_survive_restart_and_replay(spark, scratch, data_root,
     assert row.quarantined_rows == row.rows_read - row.bronze_rows
     assert row.negative_distance == bronze.where("trip_distance < 0").count()
     assert row.silver_rows == work.silver.count()
+
+
+def test_bronze_stream_refuses_a_filled_table_without_its_checkpoint(spark, scratch, data_root, work):
+    store, landing = TableStore(spark, f"{scratch}/tables"), f"{scratch}/landing"
+    _land(_split_files(data_root, f"{scratch}/files", parts=1), landing)
+    T.run_to_end(T.start_bronze(spark, T.StreamSettings(landing, f"{scratch}/first"), store, work.start, work.end))
+    with pytest.raises(ValueError, match="checkpoint"):
+        T.start_bronze(spark, T.StreamSettings(landing, f"{scratch}/second"), store, work.start, work.end)

@@ -29,6 +29,44 @@ def hourly_aggregates() -> list:
     ]
 
 
+def mergeable_aggregates() -> list:
+    """Sums, counts and maxima from which the gold measures of any union of groups follow."""
+    return [
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("fare_sum"),
+        F.count("total_amount").alias("fare_count"),
+        F.sum("trip_distance").alias("distance_sum"),
+        F.count("trip_distance").alias("distance_count"),
+        F.max("temperature").alias("temperature"),
+        F.max("precipitation").alias("precipitation"),
+    ]
+
+
+def borough_hours(silver: DataFrame) -> DataFrame:
+    """Mergeable measures per pickup hour and borough: one pass over the trips for both gold tables."""
+    return silver.groupBy(trunc_hour(PICKUP).alias("hour"), "pickup_borough").agg(*mergeable_aggregates())
+
+
+def hourly_from_borough_hours(hours: DataFrame) -> DataFrame:
+    """The gold hourly table from `borough_hours`."""
+    return hours.groupBy("hour").agg(
+        F.sum("trips").alias("total_trips"),
+        F.try_divide(F.sum("fare_sum"), F.sum("fare_count")).alias("avg_fare"),
+        F.try_divide(F.sum("distance_sum"), F.sum("distance_count")).alias("avg_distance"),
+        F.max("temperature").alias("temperature"),
+        F.max("precipitation").alias("precipitation"),
+    )
+
+
+def daily_from_borough_hours(hours: DataFrame) -> DataFrame:
+    """The gold daily table from `borough_hours`."""
+    return (
+        hours.where(F.col("pickup_borough").isNotNull())
+        .groupBy(trunc_day("hour").alias("day"), "pickup_borough")
+        .agg(F.sum("trips").alias("total_trips"), F.sum("fare_sum").alias("total_fare"))
+    )
+
+
 def gold_hourly_metrics(silver: DataFrame) -> DataFrame:
     """One row per pickup hour with trips."""
     return silver.groupBy(trunc_hour(PICKUP).alias("hour")).agg(*hourly_aggregates())

@@ -12,12 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tripmart.operators.filters import drop_incomplete
 from tripmart.operators.ordering import sort_ascending
 from tripmart.plans import analytics as A
 from tripmart.plans import audits as U
 from tripmart.plans import bronze as B
 from tripmart.plans import dashboard as D
 from tripmart.plans import forecast as P
+from tripmart.plans import gold as G
 from tripmart.plans import maintenance as M
 from tripmart.plans import months as R
 from tripmart.plans import operations as O
@@ -217,9 +219,10 @@ def max_borough_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every panel dataset as a table and return them stacked as `(dataset, row)`."""
     work, store = _work(spark, data_dir), _store(spark, "dashboard")
+    hours = store.replace(G.borough_hours(work.silver), "gold", "borough_hours")
     series = store.replace_many({
-        ("dashboard", "hourly_series"): work.hourly_series,
-        ("dashboard", "daily_series"): work.daily_series,
+        ("dashboard", "hourly_series"): drop_incomplete(G.hourly_from_borough_hours(hours)),
+        ("dashboard", "daily_series"): drop_incomplete(G.daily_from_borough_hours(hours)),
     })
     hourly, daily = series[("dashboard", "hourly_series")], series[("dashboard", "daily_series")]
     panels = {("dashboard", name): df for name, df in D.dashboard_datasets(hourly, daily).items()

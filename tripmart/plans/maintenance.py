@@ -34,15 +34,7 @@ def hourly_state(silver: DataFrame, load_id: str) -> DataFrame:
     the ids of the loads already folded in."""
     return (
         silver.groupBy(trunc_hour(PICKUP).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("fare_sum"),
-            F.count("total_amount").alias("fare_count"),
-            F.sum("trip_distance").alias("distance_sum"),
-            F.count("trip_distance").alias("distance_count"),
-            F.max("temperature").alias("temperature"),
-            F.max("precipitation").alias("precipitation"),
-        )
+        .agg(*G.mergeable_aggregates())
         .withColumn("loads", F.array(F.lit(load_id)))
         .withColumn(DATE_COL, F.col("hour").cast("date"))
     )

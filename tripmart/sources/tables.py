@@ -19,6 +19,13 @@ from tripmart.session import shared_dir
 MAX_CONCURRENT_WRITES = 8
 
 
+def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows of one stored partition together, so that it has few files whatever order they came in.
+
+    Adaptive execution splits partitions beyond its advisory size, so a busy day has several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class TableStore:
     """Bronze, silver and gold tables kept as Parquet folders below one root."""
 
@@ -73,11 +80,16 @@ class TableStore:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
     def _overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`, on whatever file system it names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def replace_many(
         self, tables: dict[tuple[str, str], DataFrame], partition_by: dict[tuple[str, str], list[str]] | None = None
     ) -> dict[tuple[str, str], DataFrame]:
@@ -101,7 +113,7 @@ class TableStore:
             shared_dir(self.spark)
             df = df.checkpoint(eager=True)
         (
-            df.write.mode("overwrite")
+            _gathered(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(layer, name))

@@ -82,8 +82,13 @@ def _batch_path(path: str, batch_id: int) -> str:
 
 def start_bronze(spark: SparkSession, settings: StreamSettings, store: TableStore,
                  start=B.PERIOD_START, end=B.PERIOD_END) -> StreamingQuery:
-    """Append in-period trips to bronze and the others to quarantine, batch by batch."""
+    """Append in-period trips to bronze and the others to quarantine, batch by batch.
+
+    Without its checkpoint a stream would read all files again beside the rows stored already, so
+    it does not start on a table that has any."""
     bronze_path = store.path("bronze", "trips_stream")
+    if store.exists(bronze_path) and not store.exists(f"{settings.checkpoint}/offsets"):
+        raise ValueError(f"{bronze_path} has rows, but the checkpoint {settings.checkpoint} is missing: restore it or use a new table")
     quarantine_path = store.path("quarantine", "trips_outside_period_stream")
     in_period = in_time_range(PICKUP, start, end)
 
