@@ -168,10 +168,9 @@ def test_shards_fit_their_limit(docs, no_docs, spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/s").count() == 3000
 
 
-def test_slices_hold_every_text_and_little_more_than_their_limit(monkeypatch):
-    monkeypatch.setattr(common, "SLICE_BYTES", 10)
+def test_slices_hold_every_text_and_no_more_than_their_limit():
     texts = ["a" * n for n in (4, 6, 1, 25, 0, 10)] + [None, "é" * 5, "", "b"]
-    parts = [part.to_pylist() for part in common.slices(pa.array(texts, pa.string()))]
+    parts = [part.to_pylist() for part in common.slices(pa.array(texts, pa.string()), 10)]
     assert sum(parts, []) == texts
     assert [len(part) for part in parts] == [2, 1, 1, 3, 2, 1]
-    assert list(common.slices(pa.array([], pa.string()))) == []
+    assert list(common.slices(pa.array([], pa.string()), 10)) == []

@@ -28,6 +28,7 @@ from tripmart.llm.common import slices
 
 NEVER = np.iinfo(np.int32).max
 CACHED_CHUNKS = 500_000
+SLICE_BYTES = 5 << 20  # text that a task encodes at once
 
 
 class MergeTable:
@@ -248,7 +249,7 @@ def encode_text(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         found: list[np.ndarray] = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             found += codec(path).encode(part)
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.array([], np.int32))

@@ -13,19 +13,16 @@ from pyspark.sql import functions as F
 
 from tripmart.session import shared_dir
 
-# Text that a Python task tokenises at once.
-SLICE_BYTES = 4 << 20
-
 # The largest table of fixed-width keys that a join may broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a string array with at most SLICE_BYTES of text each, or one longer text."""
+def slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive parts of a string array with at most that much text each, or one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = done = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
         yield texts.slice(start, end - start)
         start, done = end, ends[end - 1]
 

@@ -25,7 +25,8 @@ from tripmart.llm.common import cut_lineage, power_of_two, slices
 
 SEQUENCE_TOKENS = 2048
 RANKED_TOGETHER = 50_000  # pieces of one length that a task numbers on average
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
+SLICE_BYTES = 2 << 20  # text that a task encodes at once
 END_TOKEN = 1
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -90,7 +91,7 @@ def cut_document(text: Column, path: str, size: int = SEQUENCE_TOKENS) -> Column
     @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         counts, rows = [0], []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             for ids in byte_codec(path).encode(part):
                 ids = ids.astype("<u4").tobytes() + END_TOKEN.to_bytes(4, "little")
                 total = len(ids) // 4
