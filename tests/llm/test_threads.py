@@ -1,4 +1,5 @@
-from tripmart.llm.quotes import thread_roots
+from tripmart.llm import quotes
+from tripmart.llm.quotes import reply_links, thread_roots
 
 
 def test_roots_and_depths_of_long_chains_and_branches(spark):
@@ -12,3 +13,29 @@ def test_roots_and_depths_of_long_chains_and_branches(spark):
     links = spark.createDataFrame(list(parents.items()), "id long, parent_id long")
     assert {r.id: (r.root, r.depth) for r in thread_roots(links).collect()} == expected
     assert thread_roots(links.limit(0)).isEmpty()
+
+
+def parents(spark, messages):
+    rows = spark.createDataFrame(messages, "id long, text string").repartition(3)
+    return {r.id: r.parent_id for r in reply_links(rows, "id", "text").collect()}
+
+
+def test_equal_messages_are_told_apart_by_what_they_quote(spark):
+    # Made-up messages of two conversations, sent in turn, in which both second messages say "ok".
+    messages = [
+        (1, "Shall we meet?"), (2, "Is it done?"), (3, "ok\n> Shall we meet?"), (4, "ok\n> Is it done?"),
+        (5, "Where?\n> ok\n> > Shall we meet?"), (6, "Good.\n> ok\n> > Is it done?"), (7, "Why?\n> ok\n> > Lost."),
+        (8, "ok\n> ok"), (9, None), (None, "ok"),
+        (10, "Here.\nOn Monday Ann wrote:\n> ok\n> On Sunday Bob wrote:\n> > Shall we meet?"),
+    ]
+    assert parents(spark, messages) == {3: 1, 4: 2, 5: 3, 6: 4, 7: 4, 8: 4, 10: 3}
+    assert parents(spark, []) == {}
+
+
+def test_replies_in_copied_conversations_stay_in_their_copy(spark, monkeypatch):
+    turns = ["Hello", "Hello you\n> Hello", "Bye\n> Hello you\n> > Hello"]  # made up
+    messages = [(10 * copy + turn, text) for copy in range(40) for turn, text in enumerate(turns)]
+    expected = {10 * copy + turn: 10 * copy + turn - 1 for copy in range(40) for turn in (1, 2)}
+    for blocks in (1, 7, 256):
+        monkeypatch.setattr(quotes, "BLOCKS", blocks)
+        assert parents(spark, messages) == expected

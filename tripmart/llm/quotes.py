@@ -1,20 +1,21 @@
 """Conversations from messages that quote each other.
 
 Lines that start with one or more `>` are quotes of that level. What a message quotes at each level is
-normalised and hashed, as a whole and by its longer lines, and joined to the messages that wrote it
-themselves. The nearest quote that is found names the message replied to. Replies then form
-conversations, whose messages keep only their own words.
+normalised and hashed, as a whole and by its longer lines, and looked up among the messages that wrote
+it themselves. Where several did, their own quotes tell them apart. The nearest quote that is found
+names the message replied to. Replies then form conversations, whose messages keep only their own words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import cut_lineage
 
 LINE_CHARS = 40  # shorter lines are too common to tell who wrote them
 LEVELS = 8  # quotes inside more levels than this count as this level
+BLOCKS = 256  # ranges of ids, so that a passage that very many messages share is searched by many tasks
 
 # Lines such as "On Monday Ann wrote:" before a quote, in English, German, French and Spanish.
 INTRODUCTION = r"(?i)^(on|am|le|el)\s.*(wrote|schrieb.*|a écrit|escribió)\s*:$"
@@ -25,17 +26,23 @@ def quote_level(line: Column) -> Column:
     return F.least(F.length(F.replace(marks, F.lit(" "), F.lit(""))), F.lit(LEVELS))
 
 
-def _at_level(text: Column, level: int) -> Column:
-    """The lines of one quote level without their marks, as an array."""
-    lines = F.filter(F.split(text, "\n"), lambda line: quote_level(line) == level)
-    if level:
-        return F.transform(lines, lambda line: F.regexp_replace(line, r"^(?:> ?)+", ""))
-    return F.filter(lines, lambda line: ~F.rlike(line, F.lit(INTRODUCTION)))
+def _lines(text: Column) -> Column:
+    """The lines of a text without quote marks: array of (level, text)."""
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, r"^(?:> ?)+", "").alias("text")),
+    )
+
+
+def _at_level(lines: Column, level: int) -> Column:
+    """The lines of one quote level, as an array; those that introduce a quote belong to none."""
+    texts = F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"])
+    return F.filter(texts, lambda line: ~F.rlike(line, F.lit(INTRODUCTION)))
 
 
 def own_text(text: Column) -> Column:
     """A message without quotes and the lines that introduce them; a null text gives an empty one."""
-    return F.trim(F.array_join(_at_level(F.coalesce(text, F.lit("")), 0), "\n"))
+    return F.trim(F.array_join(_at_level(_lines(F.coalesce(text, F.lit(""))), 0), "\n"))
 
 
 def _normal(text: Column) -> Column:
@@ -43,34 +50,73 @@ def _normal(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The whole of some lines and each longer line: array of (chars, hash)."""
-    whole = F.array(_normal(F.array_join(lines, " ")))
-    single = F.filter(F.transform(lines, _normal), lambda line: F.length(line) >= LINE_CHARS)
-    texts = F.filter(F.array_distinct(F.concat(whole, single)), lambda text: text != "")
-    return F.transform(texts, lambda text: F.struct(F.length(text).alias("chars"), F.sha1(text).alias("hash")))
+    """All of some lines, then this and each line if long: array of (whole, chars, hash), empty without words."""
+    text = _normal(F.array_join(lines, " "))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), text.alias("text")))
+    single = F.filter(
+        F.array_distinct(F.concat(F.array(text), F.transform(lines, _normal))), lambda line: F.length(line) >= LINE_CHARS
+    )
+    parts = F.transform(single, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))
+    return F.transform(
+        F.filter(F.concat(whole, parts), lambda p: p["text"] != ""),
+        lambda p: F.struct(p["whole"].alias("whole"), F.length(p["text"]).alias("chars"), F.sha1(p["text"]).alias("hash")),
+    )
+
+
+def _written_and_quoted(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """A row for each passage that a message wrote or quotes: id, block, key and, if quoted, `rank`.
+
+    Passages have one key by their words and one that adds what the level below them quotes, which
+    tells equal messages of different conversations apart. Blocks are ranges of ids.
+    """
+    ids = messages.select(F.col(id_column).alias("id")).dropna()
+    starts = F.array(*[F.lit(row.id) for row in ids.orderBy(F.xxhash64("id")).limit(BLOCKS).collect()])
+    lines = messages.select(F.col(id_column).alias("id"), _lines(F.coalesce(F.col(text_column), F.lit(""))).alias("lines"))
+    said = lines.dropna(subset="id").select(
+        "id",
+        F.size(F.filter(starts, lambda start: start <= F.col("id"))).alias("block"),
+        F.array(*[_passages(_at_level(F.col("lines"), level)) for level in range(LEVELS + 1)]).alias("said"),
+    )
+    passages = (
+        said.select("id", "block", "said", F.posexplode("said").alias("level", "passages"))
+        .withColumn("below", F.get(F.get("said", F.col("level") + 1), F.lit(0))["hash"])
+        .select("id", "block", "level", "below", F.inline("passages"))
+        .withColumn("with_below", F.explode(F.array(F.lit(True), F.lit(False))))
+        .filter("whole or below is not null or not with_below")
+    )
+    below = F.when(F.col("with_below"), F.coalesce("below", F.lit("nothing")))
+    rank = F.struct(-F.col("level"), "whole", "chars", "with_below")
+    return passages.select(
+        "id", "block", F.sha1(F.concat_ws(" ", "whole", "hash", below)).alias("key"), F.when(F.col("level") > 0, rank).alias("rank")
+    )
 
 
 def reply_links(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """For each message that quotes an earlier one: (id, parent_id).
 
-    If several messages wrote a quoted passage, the first of them counts. Of the passages at the
-    nearest level the longest decides. Ids must ascend in the order of sending.
+    Of the passages at the nearest level the whole quote decides, then the longest line. If several
+    earlier messages wrote it, the last of those counts that quote the same as the reply does below
+    it, or else the last of all. Ids must ascend in the order of sending.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    wrote = (
-        messages.select(F.col(id_column).alias("writer"), F.explode(_passages(_at_level(text, 0))).alias("p"))
-        .groupBy("p.hash")
-        .agg(F.min("writer").alias("writer"))
+    rows = _written_and_quoted(messages, id_column, text_column).repartition("key", "block")
+    writer = F.when(F.col("rank").isNull(), F.col("id"))
+    # A message sorts behind its own quotes, so it is never its own parent.
+    so_far = Window.partitionBy("key", "block").orderBy("id", F.col("rank").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    blocks_before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        rows.groupBy("key", "block")
+        .agg(F.max(writer).alias("last"))
+        .select("key", "block", F.max("last").over(blocks_before).alias("last_before"))
+        .filter("last_before is not null")
     )
-    levels = F.array(*[F.struct(F.lit(n).alias("level"), _passages(_at_level(text, n)).alias("p")) for n in range(1, LEVELS + 1)])
-    quoted = (
-        messages.filter(F.col(text_column).rlike(r"(?m)^>"))
-        .select(F.col(id_column).alias("id"), F.explode(levels).alias("q"))
-        .select("id", "q.level", F.explode("q.p").alias("p"))
-        .select("id", "level", "p.chars", "p.hash")
+    found = (
+        rows.withColumn("last", F.max(writer).over(so_far))
+        .filter("rank is not null")
+        .join(earlier, ["key", "block"], "left")
+        .withColumn("writer", F.coalesce("last", "last_before"))
+        .filter("writer is not null")
     )
-    found = quoted.join(wrote, "hash").filter("writer < id")
-    return found.groupBy("id").agg(F.max_by("writer", F.struct(-F.col("level"), "chars", "writer")).alias("parent_id"))
+    return found.groupBy("id").agg(F.max_by("writer", F.struct("rank", "writer")).alias("parent_id"))
 
 
 def thread_roots(links: DataFrame) -> DataFrame:
