@@ -156,6 +156,24 @@ def test_license_notices():
     assert licenses.find_notices(None) == licenses.find_notices("a license to think") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("You can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+         "by the Free Software Foundation.".format(name), [license])
+        for name, license in [("", "GPL"), ("Affero ", "AGPL"), ("Lesser ", "LGPL"), ("Library ", "LGPL"), ("Other ", None)]
+    ]
+    + [
+        ("This work is not licensed under the GNU General Public License, version 3.", [None]),
+        ("This work is hereby licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("It has not been released under the MIT License.", [None]),
+        ("It is not. Released under the MIT License.", ["MIT"]),
+    ],
+)
+def test_added_words_must_not_change_the_license(text, expected):
+    assert [n["license"] for n in licenses.find_notices(text)] == [name for name in expected if name]
+
+
 def test_shards_fit_their_limit(docs, no_docs, spark, tmp_path):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), F.col("id").cast("int") % 90).alias("text"))
     directory = sharding.shard_directory(many, ["doc_id"], most_bytes=9000)

@@ -2,7 +2,7 @@
 
 Passages around license terms are compressed once plainly and once with each known notice as a
 zstandard dictionary. The notice that saves most bytes is the candidate. It counts only if the
-wording agrees: no word that carries a name or version may be missing, and few others may differ.
+wording agrees: few words may differ, none of them a name, a version or a "not", nor may one stand before it.
 After a find its words are taken out and the rest is tried again, so a passage may hold several.
 
 A null text has no notices. Whole texts are searched, whatever their length.
@@ -35,6 +35,10 @@ NOTICES = [
             "by the Free Software Foundation"),
     ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
              "published by the Free Software Foundation"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as "
+             "published by the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+             "published by the Free Software Foundation"),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -54,6 +58,12 @@ TERM = re.compile(r"licen[sc]e|permission|redistribut|rights reserved|public dom
 BEFORE, AFTER = 200, 400  # characters around a term that a notice may extend over
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 COMMON = frozenset("a and are as at by for in is of or that the this to under with work you".split())
+# Words that may be added to a notice without changing which license it names or whether that applies.
+HARMLESS = COMMON | frozenset(
+    "above all also any be been below code documentation each either file files following has have hereby herein it "
+    "its now our package program project software source such their these your".split()
+)
+NEGATED = re.compile(r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t)(?:\s+(?:be|been|being|currently|now|the|yet))*\s+$", re.IGNORECASE)
 TOLERATED = 0.1  # share of a notice's words that may differ
 LEVEL = 3
 
@@ -104,7 +114,12 @@ def wording(notice: Notice, words: list[str]) -> tuple[int, int, list[str]] | No
     missing = [word for i, word in enumerate(notice.words) if i not in kept]
     added = [word for i, word in enumerate(words[start:end], start) if i not in own]
     few = len(missing) + len(added) <= TOLERATED * len(notice.words)
-    return (start, end, missing + added) if few and COMMON.issuperset(missing) else None
+    return (start, end, missing + added) if few and COMMON.issuperset(missing) and HARMLESS.issuperset(added) else None
+
+
+def negated(text: str, start: int) -> bool:
+    """Whether the words right before a notice say that it does not apply."""
+    return NEGATED.search(text[max(0, start - BEFORE) : start]) is not None
 
 
 def find_notices(text: str | None) -> list[dict]:
@@ -125,8 +140,9 @@ def find_notices(text: str | None) -> list[dict]:
                     while at < len(words):  # the same wording may stand here many times
                         part = words[at : at + len(wanted)]
                         if words[at][0] == wanted[0] and [word for word, _, _ in part] == wanted:
-                            found.append({"license": notice.license, "start": part[0][1], "differing": differing,
-                                          "length": part[-1][2] - part[0][1], "saved_bytes": gain})
+                            if not negated(text, part[0][1]):
+                                found.append({"license": notice.license, "start": part[0][1], "differing": differing,
+                                              "length": part[-1][2] - part[0][1], "saved_bytes": gain})
                             at += len(wanted)
                         else:
                             rest.append(words[at])
