@@ -174,6 +174,17 @@ def test_added_words_must_not_change_the_license(text, expected):
     assert [n["license"] for n in licenses.find_notices(text)] == [name for name in expected if name]
 
 
+def test_every_notice_of_a_long_list_is_found():
+    # A made-up list of packages, each with its own notice between ordinary sentences of random words.
+    known = [licenses.NOTICES[i % len(licenses.NOTICES)] for i in range(90)]
+    random = np.random.default_rng(7)
+    words = ["".join(random.choice(list("abehinorst"), size=n)) for n in random.integers(2, 10, 3000)]
+    text = "".join(f"{' '.join(random.choice(words, 50))}. {notice.rstrip('.')}.\n" for _, notice in known)
+    found = licenses.find_notices(text)
+    assert len(text) > 20_000 and [n["license"] for n in found] == [name for name, _ in known]
+    assert all(text[n["start"] :].startswith(notice[: n["length"]]) for n, (_, notice) in zip(found, known))
+
+
 def test_shards_fit_their_limit(docs, no_docs, spark, tmp_path):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), F.col("id").cast("int") % 90).alias("text"))
     directory = sharding.shard_directory(many, ["doc_id"], most_bytes=9000)

@@ -1,9 +1,9 @@
 """License notices in texts, found by how well known notices help to compress them.
 
-Passages around license terms are compressed once plainly and once with each known notice as a
-zstandard dictionary. The notice that saves most bytes is the candidate. It counts only if the
-wording agrees: few words may differ, none of them a name, a version or a "not", nor may one stand before it.
-After a find its words are taken out and the rest is tried again, so a passage may hold several.
+Passages around license terms are cut into overlapping blocks. Each is compressed once plainly and once
+with each notice whose words it has as a zstandard dictionary. Notices are tried from the one that saves
+most bytes. One counts wherever its wording agrees, even if it saves nothing: few words may differ, none of
+them a name, a version or a "not", nor may one stand before it. Words of a find are taken out before the next.
 
 A null text has no notices. Whole texts are searched, whatever their length.
 """
@@ -11,8 +11,9 @@ A null text has no notices. Whole texts are searched, whatever their length.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import cache
 
 import pyarrow as pa
@@ -66,6 +67,7 @@ HARMLESS = COMMON | frozenset(
 NEGATED = re.compile(r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t)(?:\s+(?:be|been|being|currently|now|the|yet))*\s+$", re.IGNORECASE)
 TOLERATED = 0.1  # share of a notice's words that may differ
 LEVEL = 3
+BLOCK, OVERLAP = 300, 60  # words; the overlap is longer than any notice, so each is whole in some block
 
 
 @dataclass
@@ -73,10 +75,12 @@ class Notice:
     license: str
     text: str
     words: list[str] = field(init=False)
+    needed: frozenset[str] = field(init=False)
     compressor: zstandard.ZstdCompressor = field(init=False)
 
     def __post_init__(self):
         self.words = WORD.findall(self.text.lower())
+        self.needed = frozenset(self.words) - COMMON
         known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
 
@@ -98,16 +102,11 @@ def passages(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def wording(notice: Notice, words: list[str]) -> tuple[int, int, list[str]] | None:
-    """First and end position of a notice among `words` and the differing words, if it is there."""
-    matcher = SequenceMatcher(None, notice.words, words, autojunk=False)
-    core = matcher.find_longest_match()
+def wording(notice: Notice, words: list[str], core: Match) -> tuple[int, int, list[str]] | None:
+    """First and end position of a notice around its `core` in `words` and the differing words, if it is there."""
     low = max(0, core.b - core.a - len(notice.words) // 8)
     high = core.b - core.a + len(notice.words) + len(notice.words) // 8
-    matcher.set_seq2(words[low:high])
-    blocks = [block for block in matcher.get_matching_blocks() if block.size]
-    if not blocks:
-        return None
+    blocks = [b for b in SequenceMatcher(None, notice.words, words[low:high], autojunk=False).get_matching_blocks() if b.size]
     start, end = low + blocks[0].b, low + blocks[-1].b + blocks[-1].size
     kept = {i for block in blocks for i in range(block.a, block.a + block.size)}
     own = {low + i for block in blocks for i in range(block.b, block.b + block.size)}
@@ -117,6 +116,20 @@ def wording(notice: Notice, words: list[str]) -> tuple[int, int, list[str]] | No
     return (start, end, missing + added) if few and COMMON.issuperset(missing) and HARMLESS.issuperset(added) else None
 
 
+def places(notice: Notice, words: list[str]) -> Iterator[tuple[int, int, list[str]]]:
+    """Every place of a notice in `words`, as `wording` gives it; the words there are replaced by empty ones."""
+    differing = int(TOLERATED * len(notice.words))
+    least = (len(notice.words) - differing) / (differing + 1)  # words that agree in a row in any accepted wording
+    rest = list(words)
+    while (core := SequenceMatcher(None, notice.words, rest, autojunk=False).find_longest_match()).size >= least:
+        place = wording(notice, rest, core)
+        start, end = place[:2] if place else (core.b, core.b + core.size)
+        rest[start:end] = [""] * (end - start)
+        if place:
+            words[start:end] = rest[start:end]
+            yield place
+
+
 def negated(text: str, start: int) -> bool:
     """Whether the words right before a notice say that it does not apply."""
     return NEGATED.search(text[max(0, start - BEFORE) : start]) is not None
@@ -126,31 +139,21 @@ def find_notices(text: str | None) -> list[dict]:
     """License, span, bytes saved and differing words of each notice in a text, in text order."""
     found = []
     for start, end in passages(text or ""):
-        words = [(m.group().lower(), start + m.start(), start + m.end()) for m in WORD.finditer(text[start:end])]
-        while words and TERM.search(" ".join(word for word, _, _ in words)):
-            block = " ".join(word for word, _, _ in words).encode()
-            plain = len(zstandard.ZstdCompressor(level=LEVEL).compress(block))
-            saved = sorted(((plain - len(n.compressor.compress(block)), -i) for i, n in enumerate(notices())), reverse=True)
-            for gain, i in saved:
-                notice = notices()[-i]
-                if gain > 0 and (place := wording(notice, [word for word, _, _ in words])):
-                    first, last, differing = place
-                    wanted = [word for word, _, _ in words[first:last]]
-                    rest, at = [], 0
-                    while at < len(words):  # the same wording may stand here many times
-                        part = words[at : at + len(wanted)]
-                        if words[at][0] == wanted[0] and [word for word, _, _ in part] == wanted:
-                            if not negated(text, part[0][1]):
-                                found.append({"license": notice.license, "start": part[0][1], "differing": differing,
-                                              "length": part[-1][2] - part[0][1], "saved_bytes": gain})
-                            at += len(wanted)
-                        else:
-                            rest.append(words[at])
-                            at += 1
-                    words = rest
-                    break
-            else:
-                break
+        spans = [(start + m.start(), start + m.end()) for m in WORD.finditer(text[start:end])]
+        words = [text[first:last].lower() for first, last in spans]
+        for low in range(0, max(1, len(words) - OVERLAP), BLOCK - OVERLAP):
+            block = words[low : low + BLOCK]
+            candidates = [notice for notice in notices() if notice.needed.issubset(block)]
+            raw = " ".join(block).encode()
+            plain = len(zstandard.ZstdCompressor(level=LEVEL).compress(raw)) if candidates else 0
+            saved = [(plain - len(notice.compressor.compress(raw)), notice) for notice in candidates]
+            for gain, notice in sorted(saved, key=lambda row: -row[0]):
+                for first, last, differing in places(notice, block):
+                    at = spans[low + first][0]
+                    if not negated(text, at):
+                        found.append({"license": notice.license, "start": at, "differing": differing,
+                                      "length": spans[low + last - 1][1] - at, "saved_bytes": gain})
+            words[low : low + BLOCK] = block
     return sorted(found, key=lambda row: row["start"])
 
 
