@@ -39,3 +39,16 @@ def test_replies_in_copied_conversations_stay_in_their_copy(spark, monkeypatch):
     for blocks in (1, 7, 256):
         monkeypatch.setattr(quotes, "BLOCKS", blocks)
         assert parents(spark, messages) == expected
+
+
+def test_short_lines_count_if_one_message_wrote_them(spark, monkeypatch):
+    # Made-up messages; replies quote single lines of longer ones.
+    messages = [
+        (1, "Dear all,\nlunch is at noon.\nAnn"), (2, "Dear all,\nthe printer is broken.\nBob"),
+        (3, "Fine!\n> lunch is at noon."), (4, "Who?\n> Dear all,"), (5, "Again?\n> Dear all,\n> the printer is broken."),
+        (6, "Yes.\nSince today.\n> Again?"), (7, "Oh.\n> Since today.\n> > Again?"), (8, "Yes.\nSince today.\n> Fine!"),
+        (9, "No.\n> Since today.\n> > Again?"), (10, "So?\n> Since today."),
+    ]
+    for blocks in (1, 256):
+        monkeypatch.setattr(quotes, "BLOCKS", blocks)
+        assert parents(spark, messages) == {3: 1, 5: 2, 6: 5, 7: 6, 8: 3, 9: 6}

@@ -1,7 +1,7 @@
 """Conversations from messages that quote each other.
 
 Lines that start with one or more `>` are quotes of that level. What a message quotes at each level is
-normalised and hashed, as a whole and by its longer lines, and looked up among the messages that wrote
+normalised and hashed, as a whole and by its lines, and looked up among the messages that wrote
 it themselves. Where several did, their own quotes tell them apart. The nearest quote that is found
 names the message replied to. Replies then form conversations, whose messages keep only their own words.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.common import cut_lineage
 
-LINE_CHARS = 40  # shorter lines are too common to tell who wrote them
+LINE_CHARS = 40  # shorter lines are common; alone they only tell who wrote them if one message did
 LEVELS = 8  # quotes inside more levels than this count as this level
 BLOCKS = 256  # ranges of ids, so that a passage that very many messages share is searched by many tasks
 
@@ -50,12 +50,10 @@ def _normal(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """All of some lines, then this and each line if long: array of (whole, chars, hash), empty without words."""
+    """All of some lines, then this and each line: array of (whole, chars, hash), empty without words."""
     text = _normal(F.array_join(lines, " "))
     whole = F.array(F.struct(F.lit(True).alias("whole"), text.alias("text")))
-    single = F.filter(
-        F.array_distinct(F.concat(F.array(text), F.transform(lines, _normal))), lambda line: F.length(line) >= LINE_CHARS
-    )
+    single = F.array_distinct(F.concat(F.array(text), F.transform(lines, _normal)))
     parts = F.transform(single, lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))
     return F.transform(
         F.filter(F.concat(whole, parts), lambda p: p["text"] != ""),
@@ -85,10 +83,11 @@ def _written_and_quoted(messages: DataFrame, id_column: str, text_column: str) -
         .filter("whole or below is not null or not with_below")
     )
     below = F.when(F.col("with_below"), F.coalesce("below", F.lit("nothing")))
-    rank = F.struct(-F.col("level"), "whole", "chars", "with_below")
-    return passages.select(
-        "id", "block", F.sha1(F.concat_ws(" ", "whole", "hash", below)).alias("key"), F.when(F.col("level") > 0, rank).alias("rank")
-    )
+    sure = F.col("whole") | F.col("with_below") | (F.col("chars") >= LINE_CHARS)
+    rank = F.struct(sure.alias("sure"), -F.col("level"), "whole", "chars", "with_below")
+    # The key is declared free of nulls: joins then add no filter, and both readers of the rows share one shuffle.
+    key = F.coalesce(F.unhex(F.sha1(F.concat_ws(" ", "whole", "hash", below))), F.lit(b""))
+    return passages.select("id", "block", key.alias("key"), F.when(F.col("level") > 0, rank).alias("rank"))
 
 
 def reply_links(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -96,7 +95,8 @@ def reply_links(messages: DataFrame, id_column: str, text_column: str) -> DataFr
 
     Of the passages at the nearest level the whole quote decides, then the longest line. If several
     earlier messages wrote it, the last of those counts that quote the same as the reply does below
-    it, or else the last of all. Ids must ascend in the order of sending.
+    it, or else the last of all. A short line without equal quotes below it counts only if nothing else
+    is found and a single earlier message wrote it. Ids must ascend in the order of sending.
     """
     rows = _written_and_quoted(messages, id_column, text_column).repartition("key", "block")
     writer = F.when(F.col("rank").isNull(), F.col("id"))
@@ -105,16 +105,18 @@ def reply_links(messages: DataFrame, id_column: str, text_column: str) -> DataFr
     blocks_before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (
         rows.groupBy("key", "block")
-        .agg(F.max(writer).alias("last"))
-        .select("key", "block", F.max("last").over(blocks_before).alias("last_before"))
+        .agg(F.min(writer).alias("first"), F.max(writer).alias("last"))
+        .select(
+            "key", "block", F.min("first").over(blocks_before).alias("first_before"), F.max("last").over(blocks_before).alias("last_before")
+        )
         .filter("last_before is not null")
     )
     found = (
-        rows.withColumn("last", F.max(writer).over(so_far))
+        rows.withColumns({"first": F.min(writer).over(so_far), "last": F.max(writer).over(so_far)})
         .filter("rank is not null")
         .join(earlier, ["key", "block"], "left")
         .withColumn("writer", F.coalesce("last", "last_before"))
-        .filter("writer is not null")
+        .filter("writer is not null and (rank.sure or writer = coalesce(first_before, first))")
     )
     return found.groupBy("id").agg(F.max_by("writer", F.struct("rank", "writer")).alias("parent_id"))
 
