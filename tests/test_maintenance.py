@@ -57,7 +57,7 @@ def test_day_overwrite_touches_only_that_day(spark, scratch, work):
 
     store = TableStore(spark, scratch)
     M.store_silver_by_day(store, work)
-    root = store.path("silver", "trips_by_day")
+    root = store.current_folder("silver", "trips_by_day")
 
     def files_of_other_days():
         return {
@@ -79,10 +79,10 @@ def test_upsert_rerun_after_stop_between_writes(spark, scratch, work, monkeypatc
 
     real = TableStore.overwrite_partitions
 
-    def stop_before_publishing(self, df, layer, name, partition_by):
+    def stop_before_publishing(self, df, layer, name, partition_by, **options):
         if name == "hourly_metrics":
             raise RuntimeError("stopped")
-        return real(self, df, layer, name, partition_by)
+        return real(self, df, layer, name, partition_by, **options)
 
     monkeypatch.setattr(TableStore, "overwrite_partitions", stop_before_publishing)
     with pytest.raises(RuntimeError):

@@ -99,8 +99,8 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     while the table was written."""
     work, store = _work(spark, data_dir), _store(spark, "silver_trips")
     nulls = Observation("silver_not_null")
-    observed = Q.observe_silver_not_null(B.with_pickup_date(work.silver), nulls)
-    silver = store.replace(observed, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
+    silver = store.replace(B.with_pickup_date(work.silver), "silver", "trips", partition_by=[B.PICKUP_DATE],
+                           observed=Q.silver_null_counts(nulls)).drop(B.PICKUP_DATE)
     store.replace(Q.report_from_counts(spark, nulls.get), "quality", "silver_not_null")
     return silver
 

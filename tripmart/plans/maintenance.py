@@ -128,7 +128,8 @@ def correct_hourly_weather(store: TableStore, work: Workload, layer: str = "gold
     """Give the stored hourly gold table the weather that `work` knows by now; return the changed hours.
 
     Trips are not read. The changes are stored as `<name>_corrections` before the table is replaced,
-    so a rerun after a stop between the two finds them again; a rerun after both changes nothing.
+    so a rerun after a stop between the two finds them again. A rerun after both finds no change and
+    leaves both tables as they are.
     """
     stored = store.read(layer, name)
     latest = work.hourly_weather.toDF("hour", "new_temperature", "new_precipitation")
@@ -139,10 +140,11 @@ def correct_hourly_weather(store: TableStore, work: Workload, layer: str = "gold
         F.col("temperature").alias("old_temperature"), "new_temperature",
         F.col("precipitation").alias("old_precipitation"), "new_precipitation",
     )
+    if changed.isEmpty():
+        return changed
     changes = store.replace(changed, layer, f"{name}_corrections")
-    if not changes.isEmpty():
-        revised = {c: F.col(f"new_{c}") for c in ("temperature", "precipitation")}
-        store.replace(compared.withColumns(revised).select(*stored.columns), layer, name)
+    revised = {c: F.col(f"new_{c}") for c in ("temperature", "precipitation")}
+    store.replace(compared.withColumns(revised).select(*stored.columns), layer, name)
     return changes
 
 
@@ -167,7 +169,7 @@ def rerun_silver_days(store: TableStore, work: Workload, days: Sequence[dt.date]
     rebuilt = B.with_pickup_date(period.silver).where(F.col(DATE_COL).isin(list(days)))
     counts = Observation("rows_per_day")
     per_day = [F.count_if(F.col(DATE_COL) == F.lit(day)).alias(day.isoformat()) for day in sorted(set(days))]
-    store.overwrite_partitions(rebuilt.observe(counts, *per_day), layer, name, [DATE_COL])
+    store.overwrite_partitions(rebuilt, layer, name, [DATE_COL], observed=(counts, per_day))
     for day, rows in counts.get.items():
         if not rows:
             store.clear_partition(layer, name, DATE_COL, day)

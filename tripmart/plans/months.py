@@ -22,7 +22,7 @@ def load_period(store: TableStore, work: Workload) -> None:
 
     Rows of other periods stay in place. Each layer is built from the stored one before it.
     """
-    period = str(work.start)[:10]
+    period = dt.date.fromisoformat(str(work.start)[:10])
     stored = work.with_period(work.start, work.end)
     stored.bronze_trips = store.replace_partition(work.bronze_trips, "bronze", "trips", PERIOD, period)
     silver = store.replace_partition(stored.silver, "silver", "trips", PERIOD, period)

@@ -18,6 +18,7 @@ from tripmart.operators.checks import (
     stack_checks,
     stale,
 )
+from tripmart.sources.tables import Observed
 
 # Freshness policy of the monthly load: the newest trip must be at most a day older than the
 # end of the period.
@@ -46,12 +47,10 @@ def check_silver_not_null(silver: DataFrame) -> DataFrame:
 SILVER_NOT_NULL = {"pickup_borough_not_null": "pickup_borough", "total_amount_not_null": "total_amount"}
 
 
-def observe_silver_not_null(silver: DataFrame, observation: Observation) -> DataFrame:
-    """`silver` with its NULL counts observed while it is written, so the not-null checks need
-    no second pass over the stored table."""
-    return silver.observe(
-        observation, *[F.count_if(F.col(c).isNull()).alias(name) for name, c in SILVER_NOT_NULL.items()]
-    )
+def silver_null_counts(observation: Observation) -> Observed:
+    """NULL counts to take while silver is written, so the not-null checks need no second pass over
+    the stored table."""
+    return observation, [F.count_if(F.col(c).isNull()).alias(name) for name, c in SILVER_NOT_NULL.items()]
 
 
 def report_from_counts(spark: SparkSession, failures: dict[str, int]) -> DataFrame:

@@ -20,8 +20,8 @@ from tripmart.plans.quality import (
     check_silver_not_null,
     check_trip_distance,
     failed,
-    observe_silver_not_null,
     report_from_counts,
+    silver_null_counts,
 )
 from tripmart.plans.workload import Workload
 from tripmart.sources.files import TripInputs
@@ -35,13 +35,13 @@ def load_bronze(store: TableStore, work: Workload, observation: Observation | No
     """Write the bronze tables (as concurrent jobs) and return them as stored. With
     `observation`, the trip write also counts negative distances, so the distance check needs
     no second pass."""
-    trips = B.with_pickup_date(work.bronze_trips)
-    if observation is not None:
-        trips = trips.observe(observation, F.count_if(F.col("trip_distance") < 0).alias("failures"))
-    tables = {("bronze", "trips"): trips, ("bronze", "zones"): work.bronze_zones}
+    trips = ("bronze", "trips")
+    tables = {trips: B.with_pickup_date(work.bronze_trips), ("bronze", "zones"): work.bronze_zones}
     for name, df in B.weather_tables(work.raw_weather).items():
         tables[("bronze", "weather" if name == "root" else f"weather__{name}")] = df
-    stored = store.replace_many(tables, {("bronze", "trips"): [B.PICKUP_DATE]})
+    negative = F.count_if(F.col("trip_distance") < 0).alias("failures")
+    observed = {trips: (observation, [negative])} if observation else None
+    stored = store.replace_many(tables, {trips: [B.PICKUP_DATE]}, observed)
     out = {name: df for (_, name), df in stored.items()}
     out["trips"] = out["trips"].drop(B.PICKUP_DATE)
     return out
@@ -55,13 +55,15 @@ def stored_observations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def build_silver(store: TableStore, bronze: dict[str, DataFrame], observation: Observation | None = None) -> DataFrame:
     """Write silver from the stored bronze tables and return it as stored. With
-    `observation`, the write also counts NULL boroughs and amounts (the not-null checks)."""
+    `observation`, the write also counts NULL boroughs and amounts (the not-null checks).
+
+    Stored bronze has few files a day, and each task reads few days, so silver needs no shuffle by day."""
     hourly = B.hourly_weather(stored_observations(bronze))
     zone_dim = B.zone_dimension(bronze["zones"])
     silver = B.with_pickup_date(S.silver_trips(bronze["trips"], zone_dim, hourly))
-    if observation is not None:
-        silver = observe_silver_not_null(silver, observation)
-    return store.replace(silver, "silver", "trips", partition_by=[B.PICKUP_DATE]).drop(B.PICKUP_DATE)
+    observed = silver_null_counts(observation) if observation else None
+    stored = store.replace(silver, "silver", "trips", partition_by=[B.PICKUP_DATE], gather=False, observed=observed)
+    return stored.drop(B.PICKUP_DATE)
 
 
 def refresh_checks(bronze_trips: DataFrame, bronze_zones: DataFrame, silver: DataFrame) -> DataFrame:
