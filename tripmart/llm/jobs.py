@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, licenses, packing, quality_rules, sharding, simhash, toxicity, warc
+from tripmart.llm import bpe, clustering, exact_dedup, licenses, packing, quality_rules, sharding, simhash, toxicity, warc
 from tripmart.llm.common import read_table
 from tripmart.session import new_run_dir
 
@@ -95,3 +95,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, with its place and wording."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and exact distance of every vector, for 16 clusters after three rounds."""
+    return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
