@@ -156,10 +156,10 @@ def cluster_vectors(
 
     digests = [hashlib.sha256(",".join(map(str, _components(c, lowest))).encode()).hexdigest() for c in centroids]
     placed = cut_lineage(vectors.select("id", _placed(F.col("planes"), centroids).alias("placed")).select("id", "placed.*"))
-    sums = placed.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    sums = sums.join(placed.agg(F.try_sum("distance").alias("inertia"))).withColumn(
-        "centroid_sha256", F.array(*map(F.lit, digests))[F.col("cluster")]
-    )
+    sums = placed.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).withColumns({
+        "inertia": placed.agg(F.try_sum("distance")).scalar(),
+        "centroid_sha256": F.array(*map(F.lit, digests))[F.col("cluster")],
+    })
     # One row per cluster, so the table is small whatever the number of vectors.
     return placed.join(F.broadcast(sums), "cluster").select(
         F.col("id").alias(id_column), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"

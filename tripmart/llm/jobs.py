@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, clustering, exact_dedup, licenses, packing, quality_rules, sharding, simhash, toxicity, warc
+from tripmart.llm import bpe, clustering, exact_dedup, licenses, packing, quality_rules, secrets, sharding, simhash, toxicity, warc
 from tripmart.llm.common import read_table
 from tripmart.session import new_run_dir
 
@@ -100,3 +100,30 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster and exact distance of every vector, for 16 clusters after three rounds."""
     return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document; strings without a known form count if only few owners have them.
+
+    A document's source names its repository, with the owner before the first slash if there is one.
+    """
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.split_part("source", F.lit("/"), F.lit(1)).alias("owner"), F.col("source").alias("repository")
+    )
+    found = secrets.scan_secrets(documents)
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.UNNAMED)
+    shown = F.filter("secrets", lambda s: (s["kind"] != secrets.UNNAMED) | s["live"])
+    return found.select(
+        "doc_id",
+        *map(count, secrets.FORMS),
+        F.sha2(places(base), 256).alias("base_sha256"),
+        places(shown).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
