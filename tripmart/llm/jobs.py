@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, clustering, exact_dedup, licenses, packing, quality_rules, secrets, sharding, simhash, toxicity, warc
+from tripmart.llm import bpe, clustering, exact_dedup, licenses, packing, phrases, quality_rules, secrets, sharding, simhash, toxicity, warc
 from tripmart.llm.common import read_table
 from tripmart.session import new_run_dir
 
@@ -127,3 +127,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         places(shown).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language among phrases with at least 100 occurrences."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
