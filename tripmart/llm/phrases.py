@@ -6,9 +6,13 @@ be counted with the scan after both of its subphrases (all but its last and all
 reached the threshold, and is done when every shard was scanned once since. Phrases of different lengths are
 so counted in the same scans, and one that cannot be frequent is hardly ever counted.
 
-Tasks see which subphrases have reached the threshold from a table of fixed size, in which each phrase has a
-slot by its hash and the slot has the number of the scan. If phrases share a slot, some start to be counted
-too early, but still over each shard once, so that counts stay exact.
+Most phrases are too rare to be worth a row of their own. One scan ahead of the others therefore adds up the
+occurrences of all phrases by hash in a table of bounded size. A phrase whose slot stays below the threshold
+can't be frequent and is never counted. Larger corpora share slots more and have more rows to count.
+
+Tasks see which subphrases have reached the threshold from a second such table, which has for each slot the
+number of the scan. If phrases share a slot, some start to be counted too early, but still over each shard
+once. Neither table changes a count.
 
 Capitals A-Z count as small letters. Phrases don't cross the marks `.,;:!?` or line ends. Everything is
 counted by language, where a null language is `und`. A null text has no words; no texts give no rows.
@@ -31,8 +35,10 @@ from tripmart.session import new_run_dir
 SHARDS = 3
 LONGEST = 5
 SLICE_BYTES = 8 << 20  # text that a task counts at once
-BYTES_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 256, 1 << 16, 1 << 27  # of one byte each
+BYTES_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 64, 1 << 16, 1 << 27  # of one byte each
 NEVER = 255  # no phrase of the slot has reached the threshold
+FULL = 255  # occurrences at which a slot stops counting
+BLOCK_SLOTS = 1 << 16  # slots that are added up as one row
 
 WORD, BLANK, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -42,6 +48,7 @@ SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32
 
 COUNTED = "lang string, length int, phrase string, hash long, start int, n long"
+ROWS = pa.schema([("lang", pa.string()), ("length", pa.int32()), ("phrase", pa.string()), ("hash", pa.int64()), ("start", pa.int32()), ("n", pa.int64())])
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -81,55 +88,127 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, counts
 
 
-def count_phrases(langs: pa.Array, texts: pa.Array, scan: int, shards: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that are due in this scan, for some texts of its shard.
+class Words:
+    """All words of some texts, with their languages, pieces and hashes."""
+
+    def __init__(self, langs: pa.Array, texts: pa.Array):
+        words, self.piece, text = split_words(texts)
+        encoded, named = words.dictionary_encode(), pc.fill_null(langs, "und").dictionary_encode()
+        self.vocabulary, self.langs = encoded.dictionary, named.dictionary
+        self.word, self.lang = encoded.indices.to_numpy(), named.indices.to_numpy()[text]
+        self.word_hash = _hashes(self.vocabulary)[self.word]
+        # Of the phrase of the current length that starts at each word.
+        self.hashes = _mix(_hashes(self.langs)[self.lang] ^ self.word_hash)
+
+    def whole(self, length: int) -> np.ndarray:
+        """For each word, whether a phrase of that length starts there."""
+        return self.piece[: max(len(self.piece) - length + 1, 0)] == self.piece[length - 1 :]
 
-    `reached` has for every slot the scan after which a phrase there had reached the threshold."""
-    words, piece, text = split_words(texts)
-    if not len(words):
-        return
-    encoded = words.dictionary_encode()
-    vocabulary, word = encoded.dictionary, encoded.indices.to_numpy()
-    named = pc.fill_null(langs, "und").dictionary_encode()
-    lang = named.indices.to_numpy()[text]
-    word_hash = _hashes(vocabulary)[word]
-    hashes = _mix(_hashes(named.dictionary)[lang] ^ word_hash)
-    shift = np.uint64(64 - (len(reached) - 1).bit_length())
-
-    def counted(at: np.ndarray, length: int, start: np.ndarray) -> pa.RecordBatch:
-        first, counts = _distinct([lang[at], *[word[at + i] for i in range(length)]])
-        first_at = at[first]
-        parts = [vocabulary.take(pa.array(word[first_at + i])) for i in range(length)]
+    def lengthen(self, at: np.ndarray, length: int) -> None:
+        """Extend the phrases at these words to `length` words."""
+        self.hashes[at] = _mix(self.hashes[at] * np.uint64(31) + self.word_hash[at + length - 1])
+
+    def counted(self, at: np.ndarray, length: int, start: np.ndarray) -> pa.RecordBatch:
+        """One row for each different phrase of `length` words at these places."""
+        if not len(at):
+            return pa.RecordBatch.from_pylist([], ROWS)
+        first, counts = _distinct([self.lang[at], *[self.word[at + i] for i in range(length)]])
+        place = at[first]
+        parts = [self.vocabulary.take(pa.array(self.word[place + i])) for i in range(length)]
         return pa.RecordBatch.from_arrays([
-            named.dictionary.take(pa.array(lang[first_at])), pa.array(np.full(len(first), length, np.int32)),
-            pc.binary_join_element_wise(*parts, " "), pa.array(hashes[first_at].view(np.int64)),
+            self.langs.take(pa.array(self.lang[place])), pa.array(np.full(len(first), length, np.int32)),
+            pc.binary_join_element_wise(*parts, " "), pa.array(self.hashes[place].view(np.int64)),
             pa.array(start[first].astype(np.int32)), pa.array(counts),
-        ], names=["lang", "length", "phrase", "hash", "start", "n"])
+        ], schema=ROWS)
+
+    def totals(self) -> pa.RecordBatch:
+        """The number of all words of each language, as phrases of no words."""
+        sizes = np.bincount(self.lang, minlength=len(self.langs))
+        zeros, ones = np.zeros(len(sizes), np.int32), np.ones(len(sizes), np.int32)
+        columns = [self.langs, pa.array(zeros), pa.array([""] * len(sizes)), pa.array(zeros, pa.int64()), pa.array(ones), pa.array(sizes)]
+        return pa.RecordBatch.from_arrays(columns, schema=ROWS)
+
+
+def _shift(slots: int) -> np.uint64:
+    """By how much to shift a hash for one of so many slots, a power of two."""
+    return np.uint64(64 - (slots - 1).bit_length())
+
+
+def count_phrases(words: Words, scan: int, shards: int, reached: np.ndarray, possible: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that are due in this scan, for some texts of its shard.
+
+    `reached` has for every slot the scan after which a phrase there had reached the threshold, `possible` a
+    bit for every slot with enough occurrences."""
+    shift, bit_shift = _shift(len(reached)), _shift(len(possible) * 8)
+
+    def may_be_frequent(at: np.ndarray) -> np.ndarray:
+        slot = words.hashes[at] >> bit_shift
+        return (possible[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     if scan <= shards:
-        everywhere = np.arange(len(word))
-        yield counted(everywhere, 1, np.ones(len(word)))
-        sizes = np.bincount(lang)
-        yield pa.RecordBatch.from_pydict({
-            "lang": named.dictionary.take(pa.array(np.flatnonzero(sizes))), "length": pa.array([0] * np.count_nonzero(sizes), pa.int32()),
-            "phrase": [""] * np.count_nonzero(sizes), "hash": [0] * np.count_nonzero(sizes),
-            "start": pa.array([1] * np.count_nonzero(sizes), pa.int32()), "n": sizes[sizes > 0],
-        })
-    since = reached[hashes >> shift]  # of the phrase of the current length that starts at each word
+        yield words.totals()
+        at = np.arange(len(words.word))
+        at = at[may_be_frequent(at)]
+        yield words.counted(at, 1, np.ones(len(at)))
+    since = reached[words.hashes >> shift]
     for length in range(2, LONGEST + 1):
-        whole = piece[: len(piece) - length + 1] == piece[length - 1 :]
-        both = (since[: len(whole)] != NEVER) & (since[1 : len(whole) + 1] != NEVER) if len(whole) else whole
-        at = np.flatnonzero(whole & both)
-        if not len(at):
-            return
+        whole = words.whole(length)
+        at = np.flatnonzero(whole & (since[: len(whole)] != NEVER) & (since[1 : len(whole) + 1] != NEVER))
+        words.lengthen(at, length)
+        at = at[may_be_frequent(at)]
         start = np.maximum(since[at], since[at + 1]).astype(np.int32) + 1
-        hashes[at] = _mix(hashes[at] * np.uint64(31) + word_hash[at + length - 1])
         due = (start <= scan) & (scan < start + shards)
-        if due.any():
-            yield counted(at[due], length, start[due])
-        since = np.full(len(word), NEVER, np.uint8)
+        yield words.counted(at[due], length, start[due])
+        since = np.full(len(words.word), NEVER, np.uint8)
         # In a shared slot a phrase may seem to have reached the threshold before it was first counted.
-        since[at] = np.maximum(reached[hashes[at] >> shift], start)
+        since[at] = np.maximum(reached[words.hashes[at] >> shift], start)
+
+
+def _add_occurrences(table: np.ndarray, words: Words) -> None:
+    """Add all phrases of up to five words to a table of slots."""
+    for length in range(1, LONGEST + 1):
+        at = np.flatnonzero(words.whole(length))
+        if length > 1:
+            words.lengthen(at, length)
+        slots, counts = np.unique((words.hashes[at] >> _shift(len(table))).astype(np.uint32), return_counts=True)
+        table[slots] = np.minimum(table[slots] + counts, FULL)
+
+
+def _possible_slots(texts: DataFrame, slots: int, least: int) -> np.ndarray:
+    """A bit for every slot whose phrases occur at least `least` times together."""
+
+    def add_up(batches):
+        table = np.zeros(slots, np.uint8)
+        for words in _read(batches):
+            _add_occurrences(table, words)
+        for block in range(0, slots, BLOCK_SLOTS):
+            yield pa.RecordBatch.from_pydict({"block": [block // BLOCK_SLOTS], "counts": [table[block : block + BLOCK_SLOTS].tobytes()]})
+
+    def merge(batches):
+        tables: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                counts = np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint16)
+                tables[block] = np.minimum(tables.get(block, 0) + counts, FULL).astype(np.uint16)
+        for block, counts in tables.items():
+            bits = np.packbits(counts >= min(least, FULL), bitorder="little")
+            yield pa.RecordBatch.from_pydict({"block": [block], "bits": [bits.tobytes()]})
+
+    blocks = texts.mapInArrow(add_up, "block long, counts binary").repartition("block")
+    found = blocks.mapInArrow(merge, "block long, bits binary").toArrow().sort_by("block")
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8)
+    return bits if len(bits) else np.zeros(slots // 8, np.uint8)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of a task's texts, a bounded part at a time."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"], SLICE_BYTES):
+            words = Words(batch["lang"].slice(done, len(texts)), texts)
+            done += len(texts)
+            if len(words.word):
+                yield words
 
 
 def _dealt(df: DataFrame, lang_column: str, text_column: str, shards: int, folder: str) -> int:
@@ -144,7 +223,7 @@ def _dealt(df: DataFrame, lang_column: str, text_column: str, shards: int, folde
 
 def _newly_reached(state: DataFrame, scan: int, slots: int) -> np.ndarray:
     """Slots of the phrases that reached the threshold in this scan, at most one row for 64 of them."""
-    slot = F.shiftrightunsigned("hash", 64 - (slots - 1).bit_length())
+    slot = F.shiftrightunsigned("hash", int(_shift(slots)))
     fresh = state.filter((F.col("reached") == scan) & F.col("length").between(1, LONGEST - 1)).select(slot.alias("slot"))
     packed = fresh.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
     table = packed.toArrow()
@@ -160,20 +239,18 @@ def frequent_phrases(df: DataFrame, least: int, shards: int = SHARDS, lang_colum
     spark, folder = df.sparkSession, new_run_dir(df.sparkSession, "phrases")
     size = _dealt(df, lang_column, text_column, shards, folder)
     slots = min(max(power_of_two(size / BYTES_PER_SLOT), FEWEST_SLOTS), MOST_SLOTS)
-    reached = np.full(slots, NEVER, np.uint8)
+    texts = spark.read.schema("lang string, text string, shard long").parquet(folder)
+    possible, reached = _possible_slots(texts.select("lang", "text"), slots, least), np.full(slots // 4, NEVER, np.uint8)
     state = spark.createDataFrame([], f"{COUNTED}, reached int")
     scan = last_reached = 0
     while scan < last_reached + shards:
         scan += 1
 
         def count(batches, scan=scan, reached=reached):
-            for batch in batches:
-                done = 0
-                for texts in slices(batch["text"], SLICE_BYTES):
-                    yield from count_phrases(batch["lang"].slice(done, len(texts)), texts, scan, shards, reached)
-                    done += len(texts)
+            for words in _read(batches):
+                yield from count_phrases(words, scan, shards, reached, possible)
 
-        shard = spark.read.schema("lang string, text string, shard long").parquet(folder).filter(F.col("shard") == (scan - 1) % shards)
+        shard = texts.filter(F.col("shard") == (scan - 1) % shards)
         found = shard.select("lang", "text").mapInArrow(count, COUNTED).withColumn("reached", F.lit(None).cast("int"))
         total = state.unionByName(found).groupBy("lang", "length", "phrase", "hash").agg(
             F.min("start").alias("start"), F.sum("n").alias("n"), F.min("reached").alias("reached")
@@ -183,7 +260,7 @@ def frequent_phrases(df: DataFrame, least: int, shards: int = SHARDS, lang_colum
             total.withColumn("reached", F.coalesce("reached", F.when(frequent, F.lit(scan))))
             .filter(frequent | (F.col("start") + shards - 1 > scan))
         )
-        fresh = _newly_reached(state, scan, slots)
+        fresh = _newly_reached(state, scan, len(reached))
         reached = reached.copy()
         reached[fresh[reached[fresh] == NEVER]] = scan
         last_reached = scan if len(fresh) else last_reached
