@@ -20,7 +20,9 @@ counted by language, where a null language is `und`. A null text has no words; n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,12 @@ from tripmart.session import new_run_dir
 
 SHARDS = 3
 LONGEST = 5
-SLICE_BYTES = 8 << 20  # text that a task counts at once
+SLICE_BYTES = 4 << 20  # text that a task counts at once
+HELD_ROWS = 1_000_000  # counted phrases that a task holds to add up those of several parts
 BYTES_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 64, 1 << 16, 1 << 27  # of one byte each
 NEVER = 255  # no phrase of the slot has reached the threshold
 FULL = 255  # occurrences at which a slot stops counting
+TASK_BYTES_PER_SLOT = 2  # text that a task reads at least, so that its table is no larger
 BLOCK_SLOTS = 1 << 16  # slots that are added up as one row
 
 WORD, BLANK, BREAK = 0, 1, 2
@@ -211,6 +215,27 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                 yield words
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted phrases with one row for those of several batches, as far as they fit in memory."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > 2 * HELD_ROWS:
+            held = _sums(held)
+            rows = sum(map(len, held))
+            if rows > HELD_ROWS:
+                yield from held
+                held, rows = [], 0
+    yield from _sums(held)
+
+
+def _sums(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = [name for name in ROWS.names if name != "n"]
+    total = pa.Table.from_batches(batches, ROWS).group_by(keys).aggregate([("n", "sum")])
+    return total.rename_columns([*keys, "n"]).cast(ROWS).to_batches(max_chunksize=10_000)
+
+
 def _dealt(df: DataFrame, lang_column: str, text_column: str, shards: int, folder: str) -> int:
     """Store languages and texts as shards of about equal size; return the bytes of text."""
     size = Observation()
@@ -240,17 +265,19 @@ def frequent_phrases(df: DataFrame, least: int, shards: int = SHARDS, lang_colum
     size = _dealt(df, lang_column, text_column, shards, folder)
     slots = min(max(power_of_two(size / BYTES_PER_SLOT), FEWEST_SLOTS), MOST_SLOTS)
     texts = spark.read.schema("lang string, text string, shard long").parquet(folder)
-    possible, reached = _possible_slots(texts.select("lang", "text"), slots, least), np.full(slots // 4, NEVER, np.uint8)
+    tasks = math.ceil(size / (TASK_BYTES_PER_SLOT * slots)) or 1
+    possible = _possible_slots(texts.select("lang", "text").coalesce(tasks), slots, least)
+    reached = np.full(slots // 4, NEVER, np.uint8)
     state = spark.createDataFrame([], f"{COUNTED}, reached int")
     scan = last_reached = 0
     while scan < last_reached + shards:
         scan += 1
 
         def count(batches, scan=scan, reached=reached):
-            for words in _read(batches):
-                yield from count_phrases(words, scan, shards, reached, possible)
+            counted = (count_phrases(words, scan, shards, reached, possible) for words in _read(batches))
+            yield from _added_up(chain.from_iterable(counted))
 
-        shard = texts.filter(F.col("shard") == (scan - 1) % shards)
+        shard = texts.filter(F.col("shard") == (scan - 1) % shards).coalesce(math.ceil(tasks / shards))
         found = shard.select("lang", "text").mapInArrow(count, COUNTED).withColumn("reached", F.lit(None).cast("int"))
         total = state.unionByName(found).groupBy("lang", "length", "phrase", "hash").agg(
             F.min("start").alias("start"), F.sum("n").alias("n"), F.min("reached").alias("reached")
