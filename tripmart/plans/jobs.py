@@ -24,7 +24,10 @@ from tripmart.plans import maintenance as M
 from tripmart.plans import months as R
 from tripmart.plans import operations as O
 from tripmart.plans import quality as Q
+from tripmart.plans import quantiles as K
+from tripmart.plans import sharing as H
 from tripmart.plans import silver as S
+from tripmart.plans import weather as W
 from tripmart.plans.refresh import refresh_layers, stored_observations
 from tripmart.plans.workload import Workload
 from tripmart.session import new_run_dir
@@ -314,6 +317,47 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.demand_anomalies(work.zoned_trips, work.start, work.end)
 
 
+def anonymous_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish averages over groups of at least ten trips and store how many trips were withheld."""
+    work, store = _work(spark, data_dir), _store(spark, "release")
+    rides = work.with_trips(work.raw_trips.distinct())
+    pairs = store.replace(H.hourly_pairs(rides.zoned_trips), "gold", "hourly_pairs")
+    release, withheld = H.anonymous_release(pairs)
+    store.replace(withheld, "quality", "withheld_trips")
+    return store.replace(release, "gold", "anonymous_trips")
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir)
+    return H.shared_ride_potential(work.with_trips(work.raw_trips.distinct()).zoned_trips)
+
+
+# The days that typical amounts are asked for.
+QUANTILE_DAYS = (dt.date(2024, 1, 8), dt.date(2024, 1, 14))
+
+
+def fare_quantiles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summaries of the whole period, then answer one range of days from them."""
+    work, store = _work(spark, data_dir), _store(spark, "fare_summaries")
+    K.store_summaries(store, work, U.period_days(work.start, work.end))
+    return K.quantiles(store, *QUANTILE_DAYS)
+
+
+def weather_as_of_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir)
+    return W.weather_as_of_pickup(work.zoned_trips, work.hourly_weather, work.start, work.end, work.weather_small)
+
+
+def trip_minutes_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _work(spark, data_dir)
+    return W.trip_minutes_by_weather(work.zoned_trips, work.hourly_weather)
+
+
+def weather_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the hourly weather; `weather.weather_known_at` reads any instant from it."""
+    return W.weather_history(_work(spark, data_dir).bronze_weather)
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last week of the month and store the errors of the model beside it."""
     store = _store(spark, "demand_forecast")

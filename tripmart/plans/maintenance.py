@@ -12,7 +12,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trunc_hour
@@ -167,12 +167,7 @@ def rerun_silver_days(store: TableStore, work: Workload, days: Sequence[dt.date]
         return
     period = work.with_period(min(days).isoformat(), next_day(max(days)).isoformat())
     rebuilt = B.with_pickup_date(period.silver).where(F.col(DATE_COL).isin(list(days)))
-    counts = Observation("rows_per_day")
-    per_day = [F.count_if(F.col(DATE_COL) == F.lit(day)).alias(day.isoformat()) for day in sorted(set(days))]
-    store.overwrite_partitions(rebuilt, layer, name, [DATE_COL], observed=(counts, per_day))
-    for day, rows in counts.get.items():
-        if not rows:
-            store.clear_partition(layer, name, DATE_COL, day)
+    store.replace_partitions(rebuilt, layer, name, DATE_COL, days)
 
 
 def read_silver_by_day(store: TableStore, layer: str = "silver", name: str = "trips_by_day") -> DataFrame:

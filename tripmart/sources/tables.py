@@ -176,13 +176,19 @@ class TableStore:
     def replace_partition(self, df: DataFrame, layer: str, name: str, column: str, value: object) -> DataFrame:
         """Write `df` as one whole partition, which may become empty, and return its stored rows.
         Other partitions stay as they are."""
-        size = Observation()
-        counted = (size, [F.count(F.lit(1)).alias("rows")])
-        self.overwrite_partitions(df.withColumn(column, F.lit(value)), layer, name, [column], gather=False, observed=counted)
-        if not size.get["rows"]:
-            self.clear_partition(layer, name, column, value)
+        self.replace_partitions(df.withColumn(column, F.lit(value)), layer, name, column, [value], gather=False)
         return self.read(layer, name).where(F.col(column) == F.lit(value)).drop(column)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: Sequence[object],
+                           gather: bool = True) -> None:
+        """Give the partitions of these values the rows of `df`; those without any become empty."""
+        sizes, each = Observation(), sorted(set(values))
+        counted = [F.count_if(F.col(column) == F.lit(value)).alias(str(value)) for value in each]
+        self.overwrite_partitions(df, layer, name, [column], gather, (sizes, counted))
+        for value in each:
+            if not sizes.get[str(value)]:
+                self.clear_partition(layer, name, column, value)
+
     def clear_partition(self, layer: str, name: str, column: str, value: object) -> None:
         """Leave one partition without rows."""
         table = self.read(layer, name).drop(column)

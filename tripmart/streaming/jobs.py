@@ -46,3 +46,9 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work, store, settings = _setup(spark, data_dir, "stream_quality")
     T.run_to_end(T.start_quality_counts(spark, settings, store, work))
     return store.read("quality", "stream_counts")
+
+
+def stream_zone_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    work, store, settings = _setup(spark, data_dir, "stream_silence")
+    T.run_to_end(T.start_zone_silence(spark, settings, store, work))
+    return store.read("alerts", "zone_silences")

@@ -19,9 +19,10 @@ take effect at the next start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -134,18 +135,19 @@ def read_silver_stream_table(store: TableStore) -> DataFrame:
     return store.read("silver", "trips_stream").select(*S.SILVER_COLUMNS)
 
 
-def _publish_complete(store: TableStore, layer: str, name: str):
+def _publish_complete(store: TableStore, layer: str, name: str, finish: Callable[[DataFrame], DataFrame]):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch, layer, name)
+        store.replace(finish(batch), layer, name)
 
     return publish
 
 
-def _start_complete(aggregated: DataFrame, settings: StreamSettings, store: TableStore,
-                    layer: str, name: str) -> StreamingQuery:
+def _start_complete(aggregated: DataFrame, settings: StreamSettings, store: TableStore, layer: str, name: str,
+                    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
+    """Republish the whole aggregate after every batch, each time passed through `finish`."""
     writer = (
         aggregated.writeStream.outputMode("complete")
-        .foreachBatch(_publish_complete(store, layer, name))
+        .foreachBatch(_publish_complete(store, layer, name, finish))
         .option("checkpointLocation", settings.checkpoint)
         .queryName(f"{name}_stream")
     )
@@ -196,6 +198,33 @@ def start_quality_counts(spark: SparkSession, settings: StreamSettings, store: T
     return _start_complete(counts, settings, store, "quality", "stream_counts")
 
 
+SILENCE = "INTERVAL 3 HOURS"
+ZONE = ["pickup_borough", "pickup_zone"]
+
+
+def zone_silences(spells: DataFrame) -> DataFrame:
+    """Pauses between the busy spells of each zone, and the open one after the last spell if the newest pickup
+    of all zones is by now more than three hours later."""
+    silences = spells.select(
+        *ZONE, F.col("last_pickup").alias("silent_from"),
+        F.lead("first_pickup").over(Window.partitionBy(*ZONE).orderBy("first_pickup")).alias("silent_until"),
+        F.max("last_pickup").over(Window.partitionBy()).alias("newest"),  # few spells a zone
+    )
+    open_silence = F.col("newest") > F.col("silent_from") + F.expr(SILENCE)
+    return silences.where(F.col("silent_until").isNotNull() | open_silence).drop("newest")
+
+
+def start_zone_silence(spark: SparkSession, settings: StreamSettings, store: TableStore, work: Workload) -> StreamingQuery:
+    """Keep the list of silences current: times of over three hours without a pickup in a zone.
+
+    State is one row per busy spell of a zone, a session window of its pickups. A late record joins the spells
+    around it, so the next batch corrects or withdraws the alerts that it disproves."""
+    silver = cleaned_stream(read_trip_stream(spark, settings), work.with_loaded_dimensions())
+    spell = F.session_window(PICKUP, "3 hours 1 microsecond")  # exactly three hours are no silence
+    spells = silver.groupBy(*ZONE, spell).agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
+    return _start_complete(spells, settings, store, "alerts", "zone_silences", zone_silences)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()
