@@ -174,9 +174,35 @@ def test_added_words_must_not_change_the_license(text, expected):
     assert [n["license"] for n in licenses.find_notices(text)] == [name for name in expected if name]
 
 
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/", "Apache-2.0"),
+        ("The tool is licensed under GPLv3, as are its parts.", "GPL-3.0"),
+        ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+         "and accompanying documentation covered by this license (the \"Software\") to use", "BSL-1.0"),
+        ("Licensed under the EUPL", "EUPL"),
+    ],
+)
+def test_common_statements_are_known(text, license):
+    far = "word " * 1000  # no license is mentioned near the notice
+    assert [n["license"] for n in licenses.find_notices(far + text + " and more. " + far)] == [license]
+
+
+def test_compression_chooses_the_notices(monkeypatch):
+    text = "Foo. Released under the MIT License. Bar."
+    assert len(licenses.find_notices(text)) == 1
+    monkeypatch.setattr(licenses.Notice, "compressor", property(lambda self: licenses.unrelated(), lambda self, value: None), raising=False)
+    licenses.notices.cache_clear()
+    assert licenses.find_notices(text) == []
+    monkeypatch.undo()
+    licenses.notices.cache_clear()
+
+
 def test_every_notice_of_a_long_list_is_found():
     # A made-up list of packages, each with its own notice between ordinary sentences of random words.
-    known = [licenses.NOTICES[i % len(licenses.NOTICES)] for i in range(90)]
+    known = [(notice.license, notice.text) for notice in licenses.notices()] * 2
     random = np.random.default_rng(7)
     words = ["".join(random.choice(list("abehinorst"), size=n)) for n in random.integers(2, 10, 3000)]
     text = "".join(f"{' '.join(random.choice(words, 50))}. {notice.rstrip('.')}.\n" for _, notice in known)

@@ -1,9 +1,10 @@
 """License notices in texts, found by how well known notices help to compress them.
 
-Passages around license terms are cut into overlapping blocks. Each is compressed once plainly and once
-with each notice whose words it has as a zstandard dictionary. Notices are tried from the one that saves
-most bytes. One counts wherever its wording agrees, even if it saves nothing: few words may differ, none of
-them a name, a version or a "not", nor may one stand before it. Words of a find are taken out before the next.
+Texts that mention a license anywhere are cut into overlapping blocks. Each block is compressed with each
+notice that shares words with it as a zstandard dictionary, and once with a dictionary that fits nothing. A
+notice that saves too few bytes is out. The others are tried from the one that saves most, and count where
+their wording agrees: few words may differ, none of them a name, a version or a "not", nor may one stand before
+it. Words of a find are taken out before the next.
 
 A null text has no notices. Whole texts are searched, whatever their length.
 """
@@ -53,10 +54,34 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("GPL-2.0", "Licensed under GPLv2."),
+    ("GPL-2.0", "Licensed under the GPLv2."),
+    ("GPL-3.0", "Licensed under GPLv3."),
+    ("GPL-3.0", "Licensed under the GPLv3."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EUPL", "Licensed under the EUPL."),
+    ("EUPL", "European Union Public Licence"),
 ]
 
-TERM = re.compile(r"licen[sc]e|permission|redistribut|rights reserved|public domain|\bCC[ -]?(?:BY|0)", re.IGNORECASE)
-BEFORE, AFTER = 200, 400  # characters around a term that a notice may extend over
+# Identifiers that source files name in a tag of their own.
+TAGGED = """0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0
+CC-BY-SA-4.0 EPL-2.0 EUPL-1.2 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only
+LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib""".split()
+
+# Every notice has one of these.
+TERM = re.compile(
+    r"licen[sc]e|permission|redistribut|rights reserved|public domain|terms and conditions|\bCC[ -]?(?:BY|0)", re.IGNORECASE
+)
+BEFORE = 200  # characters before a notice that are searched for a "not"
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 COMMON = frozenset("a and are as at by for in is of or that the this to under with work you".split())
 # Words that may be added to a notice without changing which license it names or whether that applies.
@@ -67,7 +92,14 @@ HARMLESS = COMMON | frozenset(
 NEGATED = re.compile(r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t)(?:\s+(?:be|been|being|currently|now|the|yet))*\s+$", re.IGNORECASE)
 TOLERATED = 0.1  # share of a notice's words that may differ
 LEVEL = 3
-BLOCK, OVERLAP = 300, 60  # words; the overlap is longer than any notice, so each is whole in some block
+BLOCK, OVERLAP = 70, 35  # words; the overlap is longer than any notice, so each is whole in some block
+CHARS_PER_BYTE = 12  # a notice must save one byte for so many of its characters
+
+
+def with_dictionary(text: str) -> zstandard.ZstdCompressor:
+    known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
 
 
 @dataclass
@@ -81,25 +113,35 @@ class Notice:
     def __post_init__(self):
         self.words = WORD.findall(self.text.lower())
         self.needed = frozenset(self.words) - COMMON
-        known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
+        self.compressor = with_dictionary(" ".join(self.words))
+
+    def shares_words(self, block: set[str]) -> bool:
+        """Whether a block has half of the notice's own words, so that compressing it is worth the time."""
+        return 2 * len(self.needed & block) >= len(self.needed)
 
 
 @cache
 def notices() -> list[Notice]:
-    return [Notice(*row) for row in NOTICES]
+    return [Notice(*row) for row in NOTICES] + [Notice(name, f"SPDX-License-Identifier: {name}") for name in TAGGED]
+
+
+@cache
+def unrelated() -> zstandard.ZstdCompressor:
+    """Compresses with a dictionary that no text matches, for a fair comparison."""
+    return with_dictionary("#" * 64)
 
 
-def passages(text: str) -> list[tuple[int, int]]:
-    """Spans around license terms; overlapping ones are joined."""
-    spans: list[tuple[int, int]] = []
-    for term in TERM.finditer(text):
-        start, end = max(0, term.start() - BEFORE), min(len(text), term.end() + AFTER)
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], end)
-        else:
-            spans.append((start, end))
-    return spans
+def savings(block: list[str]) -> list[tuple[int, Notice]]:
+    """Notices that help to compress a block, with the bytes that they save, most first."""
+    present = set(block)
+    tried = [notice for notice in notices() if notice.shares_words(present)]
+    if not tried:
+        return []
+    raw = " ".join(block).encode()
+    plain = len(unrelated().compress(raw))
+    saved = [(plain - len(notice.compressor.compress(raw)), notice) for notice in tried]
+    enough = [(gain, notice) for gain, notice in saved if gain >= max(1, len(notice.text) // CHARS_PER_BYTE - 2)]
+    return sorted(enough, key=lambda row: -row[0])
 
 
 def wording(notice: Notice, words: list[str], core: Match) -> tuple[int, int, list[str]] | None:
@@ -137,23 +179,20 @@ def negated(text: str, start: int) -> bool:
 
 def find_notices(text: str | None) -> list[dict]:
     """License, span, bytes saved and differing words of each notice in a text, in text order."""
+    if not text or not TERM.search(text):
+        return []
     found = []
-    for start, end in passages(text or ""):
-        spans = [(start + m.start(), start + m.end()) for m in WORD.finditer(text[start:end])]
-        words = [text[first:last].lower() for first, last in spans]
-        for low in range(0, max(1, len(words) - OVERLAP), BLOCK - OVERLAP):
-            block = words[low : low + BLOCK]
-            candidates = [notice for notice in notices() if notice.needed.issubset(block)]
-            raw = " ".join(block).encode()
-            plain = len(zstandard.ZstdCompressor(level=LEVEL).compress(raw)) if candidates else 0
-            saved = [(plain - len(notice.compressor.compress(raw)), notice) for notice in candidates]
-            for gain, notice in sorted(saved, key=lambda row: -row[0]):
-                for first, last, differing in places(notice, block):
-                    at = spans[low + first][0]
-                    if not negated(text, at):
-                        found.append({"license": notice.license, "start": at, "differing": differing,
-                                      "length": spans[low + last - 1][1] - at, "saved_bytes": gain})
-            words[low : low + BLOCK] = block
+    spans = [match.span() for match in WORD.finditer(text)]
+    words = [text[first:last].lower() for first, last in spans]
+    for low in range(0, max(1, len(words) - OVERLAP), BLOCK - OVERLAP):
+        block = words[low : low + BLOCK]
+        for gain, notice in savings(block):
+            for first, last, differing in places(notice, block):
+                at = spans[low + first][0]
+                if not negated(text, at):
+                    found.append({"license": notice.license, "start": at, "differing": differing,
+                                  "length": spans[low + last - 1][1] - at, "saved_bytes": gain})
+        words[low : low + BLOCK] = block
     return sorted(found, key=lambda row: row["start"])
 
 
