@@ -36,8 +36,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays and the size of its group."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    hashed = documents.withColumn("text_sha256", F.sha2(exact_dedup.normal_text(F.col("text")), 256))
-    return exact_dedup.copy_groups(hashed).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.copy_groups(documents, digest="text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
