@@ -52,3 +52,13 @@ def test_short_lines_count_if_one_message_wrote_them(spark, monkeypatch):
     for blocks in (1, 256):
         monkeypatch.setattr(quotes, "BLOCKS", blocks)
         assert parents(spark, messages) == {3: 1, 5: 2, 6: 5, 7: 6, 8: 3, 9: 6}
+
+
+def test_replies_nested_deeper_than_mail_usually_is(spark):
+    # Made up for the test: every message quotes all before it, each one level deeper.
+    said = [f"This is message number {i} of a long conversation about bridges." for i in range(13)]
+    messages = [(i, "\n".join("> " * depth + said[i - depth] for depth in range(i + 1)), "kept") for i in range(13)]
+    messages += [(20, "> " * 13 + said[0], "kept"), (21, ">" * 5000 + " x", "kept")]
+    found = quotes.build_conversations(spark.createDataFrame(messages, "message_id long, text string, root string"))
+    links = {r.message_id: (r.thread_id, r.parent_id, r.depth, r.root) for r in found.collect()}
+    assert links == {i: (0, i - 1 if i else None, i, "kept") for i in range(13)} | {20: (0, 0, 1, "kept"), 21: (21, None, 0, "kept")}

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import cut_lineage
+from tripmart.llm.common import cut_lineage, fresh_name
 
 LINE_CHARS = 40  # shorter lines are common; alone they only tell who wrote them if one message did
-LEVELS = 8  # quotes inside more levels than this count as this level
 BLOCKS = 256  # ranges of ids, so that a passage that very many messages share is searched by many tasks
 
 # Lines such as "On Monday Ann wrote:" before a quote, in English, German, French and Spanish.
@@ -22,19 +21,19 @@ INTRODUCTION = r"(?i)^(on|am|le|el)\s.*(wrote|schrieb.*|a écrit|escribió)\s*:$
 
 
 def quote_level(line: Column) -> Column:
-    marks = F.regexp_extract(line, r"^((?:> ?)*)", 1)
-    return F.least(F.length(F.replace(marks, F.lit(" "), F.lit(""))), F.lit(LEVELS))
+    marks = F.regexp_extract(line, r"^(>[> ]*)", 1)
+    return F.length(F.replace(marks, F.lit(" "), F.lit("")))
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text without quote marks: array of (level, text)."""
     return F.transform(
         F.split(text, "\n"),
-        lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, r"^(?:> ?)+", "").alias("text")),
+        lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, r"^>[> ]*", "").alias("text")),
     )
 
 
-def _at_level(lines: Column, level: int) -> Column:
+def _at_level(lines: Column, level: Column | int) -> Column:
     """The lines of one quote level, as an array; those that introduce a quote belong to none."""
     texts = F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"])
     return F.filter(texts, lambda line: ~F.rlike(line, F.lit(INTRODUCTION)))
@@ -70,14 +69,23 @@ def _written_and_quoted(messages: DataFrame, id_column: str, text_column: str) -
     ids = messages.select(F.col(id_column).alias("id")).dropna()
     starts = F.array(*[F.lit(row.id) for row in ids.orderBy(F.xxhash64("id")).limit(BLOCKS).collect()])
     lines = messages.select(F.col(id_column).alias("id"), _lines(F.coalesce(F.col(text_column), F.lit(""))).alias("lines"))
+    levels = F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"])))
     said = lines.dropna(subset="id").select(
         "id",
         F.size(F.filter(starts, lambda start: start <= F.col("id"))).alias("block"),
-        F.array(*[_passages(_at_level(F.col("lines"), level)) for level in range(LEVELS + 1)]).alias("said"),
+        F.transform(levels, lambda level: F.struct(
+            level.alias("level"), _passages(_at_level(F.col("lines"), level)).alias("passages")
+        )).alias("said"),
     )
+
+    def with_below(said_there: Column, position: Column) -> Column:
+        """A level with the hash of all that the next level quotes, if there is one."""
+        following = F.get("said", position + 1)
+        quoted = F.when(following["level"] == said_there["level"] + 1, F.get(following["passages"], F.lit(0))["hash"])
+        return F.struct(said_there["level"].alias("level"), said_there["passages"].alias("passages"), quoted.alias("below"))
+
     passages = (
-        said.select("id", "block", "said", F.posexplode("said").alias("level", "passages"))
-        .withColumn("below", F.get(F.get("said", F.col("level") + 1), F.lit(0))["hash"])
+        said.select("id", "block", F.inline(F.transform("said", with_below)))
         .select("id", "block", "level", "below", F.inline("passages"))
         .withColumn("with_below", F.explode(F.array(F.lit(True), F.lit(False))))
         .filter("whole or below is not null or not with_below")
@@ -149,11 +157,12 @@ def build_conversations(messages: DataFrame, id_column: str = "message_id", text
     an id keep their text and have no thread. Columns of the added names are replaced.
     """
     links = cut_lineage(reply_links(messages, id_column, text_column))
-    replies = links.join(thread_roots(links), "id").withColumnRenamed("id", id_column)
+    root = fresh_name(messages, "_root")
+    replies = links.join(thread_roots(links), "id").withColumnsRenamed({"id": id_column, "root": root})
     rows = messages.drop("thread_id", "depth", "parent_id").withColumn(text_column, own_text(F.col(text_column)))
     return (
         rows.join(replies, id_column, "left")
-        .withColumn("thread_id", F.coalesce("root", id_column))
+        .withColumn("thread_id", F.coalesce(root, id_column))
         .withColumn("depth", F.coalesce("depth", F.lit(0)))
-        .drop("root")
+        .drop(root)
     )
