@@ -78,6 +78,8 @@ COLUMNS = {
     jobs.zone_travel_times: "pickup_borough string, pickup_zone string, dropoff_borough string, dropoff_zone string, trips bigint, median_minutes double, p95_minutes double",
     jobs.daily_fleet_peak: "day timestamp_ntz, peak_trips bigint, peak_at timestamp_ntz",
     jobs.demand_anomalies: "hour timestamp_ntz, total_trips bigint, expected_trips bigint, kind string",
+    jobs.idle_time_between_trips: "borough string, zone string, hour_of_day int, pickups bigint, served bigint, mean_idle_minutes double",
+    jobs.trip_fare_estimates: "tpep_pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_distance double, fare_amount double, estimated_fare double",
     streams.stream_bronze_trips: TRIPS,
     streams.stream_silver_trips: CLEANED,
     streams.stream_hourly_metrics: HOURLY,

@@ -18,8 +18,10 @@ from tripmart.plans import analytics as A
 from tripmart.plans import audits as U
 from tripmart.plans import bronze as B
 from tripmart.plans import dashboard as D
+from tripmart.plans import fares as E
 from tripmart.plans import forecast as P
 from tripmart.plans import gold as G
+from tripmart.plans import idle as I
 from tripmart.plans import maintenance as M
 from tripmart.plans import months as R
 from tripmart.plans import operations as O
@@ -317,6 +319,19 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.demand_anomalies(work.zoned_trips, work.start, work.end)
 
 
+def idle_time_between_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.idle_time_between_trips(_work(spark, data_dir).zoned_trips)
+
+
+def trip_fare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote the fares of the last week of the month and store the errors of the quotes beside them."""
+    store = _store(spark, "fares")
+    trips = store.replace(_work(spark, data_dir).zoned_trips.select(*E.KNOWN_BEFORE, "fare_amount"), "silver", "fares")
+    estimated = store.replace(E.estimate_fares(trips), "forecast", "fares")
+    store.replace(E.fare_errors(estimated), "quality", "fare_errors")
+    return estimated.drop("usual_fare")
+
+
 def anonymous_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish averages over groups of at least ten trips and store how many trips were withheld."""
     work, store = _work(spark, data_dir), _store(spark, "release")
