@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -140,8 +141,11 @@ def test_archives_with_records_inside_payloads(spark, tmp_path):
     for split in ("128m", "3000"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
         read = {int(row.key): row for row in warc.read_archives(spark, f"{tmp_path}/w").collect()}
+        figures = warc.read_archives(spark, f"{tmp_path}/w", with_payload=False).collect()
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         assert len(read) == len(pages)
+        assert sorted(map(str, figures)) == sorted(str(Row(**row.asDict() | {"payload": None})) for row in read.values())
+        assert {page for page, row in read.items() if row.record_type == "revisit"} == {100}
         for page, _, html in pages:
             raw, row = (html or "").encode(), read[page]
             assert (row.payload_bytes, row.payload_digest) == (len(raw), hashlib.sha1(raw).hexdigest())

@@ -8,8 +8,8 @@ that are reachable from the start of the file are records. Runs of candidates th
 directly are skipped in one step; pointer jumping links the runs, in as many rounds as the logarithm
 of their number. Pieces of a payload that was cut are put together again.
 
-Every archive's list of record headers is handled by one task, so archives should be closed at some
-size; `write_archives` makes one for each task of its input.
+Texts are numbered within the splits that tasks read, and only sums of splits are brought together for a
+file, so a single large archive is spread over tasks like many small ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import cut_lineage, sized
+from tripmart.session import new_run_dir
 
 END = "\r\n\r\n"
 MAGIC = "WARC/1."
@@ -132,52 +133,96 @@ RECORD = ("key", "url", "record_type", "refers_to", "payload_bytes", "payload_di
 
 
 def _cut_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The archives' texts between possible record starts; `n` counts them in each file from 1."""
+    """The archives' texts between possible record starts. Within a split of a file, `id` counts them."""
     texts = spark.read.option("lineSep", CUT).text(path)
     return texts.select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
         "value",
     )
 
 
-def _in_file() -> WindowSpec:
-    return Window.partitionBy("file").orderBy("place")
+SPLIT = ["file", "split"]
 
 
-def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The records of all archives in a folder, as RECORD; revisits have the figures of the full payload.
+def _in_split() -> WindowSpec:
+    return Window.partitionBy(*SPLIT).orderBy("id")
 
-    Without `with_payload` that column is null and no payload is stored or moved.
-    """
-    parsed = _parsed(_cut_texts(spark, path)).withColumn("size", F.octet_length("value").cast("long")).drop("value")
-    if not with_payload:
-        parsed = parsed.withColumn("payload", F.lit(None).cast("binary"))
-    in_file = _in_file()
+
+def _splits(texts: DataFrame, *totals: Column) -> DataFrame:
+    """One row for every split that was read, with `n_before`, the number of texts before it in its file."""
+    splits = texts.groupBy(*SPLIT).agg(F.min("id").alias("first_id"), F.count("*").alias("texts"), *totals)
+    return splits.withColumn("n_before", F.coalesce(F.sum("texts").over(_earlier_splits()), F.lit(0)))
+
+
+def _earlier_splits() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _number(text_id: str) -> Column:
+    """The number of a text in its file, from 1."""
+    return F.col("n_before") + F.col(text_id) - F.col("first_id") + 1
+
+
+def _candidates(parsed: DataFrame) -> DataFrame:
+    """Number the texts of every file and find where each starts, where its successor should, and `run_end`,
+    the next text that isn't directly followed by its successor.
+
+    Only sums of whole splits are brought together for a file."""
+    follows = F.coalesce(F.col("head_bytes") + F.col("block_bytes") == F.col("size"), F.lit(False))
+    parsed = cut_lineage(parsed.withColumn("break_id", F.when(~follows, F.col("id"))))
+    splits = _splits(parsed, F.sum(F.col("size") + len(CUT)).alias("length"), F.min("break_id").alias("first_break"))
+    later = Window.partitionBy("file").orderBy("split").rowsBetween(1, Window.unboundedFollowing)
+    splits = splits.withColumns({
+        "length_before": F.coalesce(F.sum("length").over(_earlier_splits()), F.lit(0)),
+        "next_break": F.min(_number("first_break")).over(later),
+        "last_n": F.sum("texts").over(Window.partitionBy("file")),
+    }).drop("texts", "length", "first_break")
+    in_split = _in_split()
     lost = F.when(F.col("n") > 1, len(MAGIC)).otherwise(0)  # the cut removes the magic of all but the first
-    length_before = F.sum(F.col("size") + len(CUT)).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    run_end = F.min(F.when(~F.col("direct"), F.col("n"))).over(in_file.rowsBetween(0, Window.unboundedFollowing))
-    candidates = cut_lineage(
-        parsed.withColumn("n", F.row_number().over(in_file))
-        .withColumn("start", F.coalesce(length_before, F.lit(0)) - lost)
-        .withColumn("successor", F.col("start") + lost + F.col("head_bytes") + F.col("block_bytes") + len(END))
-        .withColumn("direct", F.coalesce(F.col("successor") == F.lead("start").over(in_file), F.lit(False)))
-        .withColumn("run_end", run_end)
+    length_before = F.coalesce(F.sum(F.col("size") + len(CUT)).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    next_break = F.min(F.when(F.col("break_id").isNotNull(), F.col("n"))).over(in_split.rowsBetween(0, Window.unboundedFollowing))
+    return cut_lineage(
+        parsed.join(sized(splits), SPLIT)
+        .withColumn("n", _number("id"))
+        .withColumn("length_before", F.col("length_before") + length_before)
+        .withColumn("start", F.col("length_before") - lost)
+        .withColumn("successor", F.col("length_before") + F.col("head_bytes") + F.col("block_bytes") + len(END))
+        .withColumn("run_end", F.coalesce(next_break, "next_break", "last_n"))
+        .drop("size", "break_id", "first_id", "n_before", "length_before", "next_break")
     )
-    runs = _reachable_runs(candidates.select("file", "n", "start", "successor", "run_end"))
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    judged = (
-        candidates.drop("run_end")
-        .join(sized(runs), ["file", "n"], "left")
-        .withColumn("is_record", F.col("n") <= F.last("run_end", ignorenulls=True).over(so_far))
-        .withColumn("record", F.last(F.when(F.col("is_record"), F.col("n")), ignorenulls=True).over(so_far))
-        .withColumn("is_cut", F.col("is_record") & ~F.lead("is_record", 1, True).over(in_file))
+
+
+def _judged(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `record`, the number of the record that a text belongs to, and `is_whole` for records in one text."""
+    entry = F.when(F.col("entered").isNotNull(), F.struct(F.col("n"), F.col("entered")))
+    marked = candidates.join(sized(runs.withColumnRenamed("run_end", "entered")), ["file", "n"], "left").withColumn("entry", entry)
+    before = marked.groupBy(*SPLIT).agg(F.max("entry").alias("entry")).select(*SPLIT, F.max("entry").over(_earlier_splits()).alias("entry_before"))
+    so_far = F.max("entry").over(_in_split().rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        marked.join(sized(before), SPLIT)
+        .withColumn("run_end", F.coalesce(so_far, "entry_before")["entered"])
+        .withColumn("record", F.least("n", "run_end"))
+        .withColumn("is_whole", (F.col("n") < F.col("run_end")) | ((F.col("n") == F.col("run_end")) & (F.col("n") == F.col("last_n"))))
     )
-    pieces = cut_lineage(judged.filter("is_cut or not is_record").select("file", "n", "record"))
-    joined = _parsed(_joined_pieces(_cut_texts(spark, path), pieces))
-    if not with_payload:
-        joined = joined.withColumn("payload", F.lit(None).cast("binary"))
-    return judged.filter("is_record and not is_cut").select(*RECORD).unionByName(joined.select(*RECORD))
+
+
+def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
+    """The records of all archives in a folder, as RECORD; revisits have the figures of the full payload.
+
+    Without `with_payload` that column is null and no payload is stored or moved, but for those that hold
+    what looks like the start of a record.
+    """
+    parsed = _parsed(_cut_texts(spark, path)).withColumn("size", F.octet_length("value").cast("long")).drop("value", "payload")
+    candidates = _candidates(parsed)
+    judged = _judged(candidates, _reachable_runs(candidates.select("file", "n", "start", "successor", "run_end")))
+    if with_payload:
+        return _parsed(_joined_pieces(spark, path, judged.select("file", "n", "record"))).select(*RECORD)
+    judged = cut_lineage(judged.withColumn("payload", F.lit(None).cast("binary")).select("file", "n", "record", "is_whole", *RECORD))
+    joined = _parsed(_joined_pieces(spark, path, judged.filter("not is_whole").select("file", "n", "record")))
+    joined = joined.withColumn("payload", F.lit(None).cast("binary"))
+    return judged.filter("is_whole").select(*RECORD).unionByName(joined.select(*RECORD))
 
 
 def _reachable_runs(candidates: DataFrame) -> DataFrame:
@@ -202,10 +247,16 @@ def _reachable_runs(candidates: DataFrame) -> DataFrame:
         )
 
 
-def _joined_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Read the files with cut payloads again and join the texts of each such record."""
+def _joined_pieces(spark: SparkSession, path: str, pieces: DataFrame) -> DataFrame:
+    """Read the files of these texts again and join the texts of each record.
+
+    The texts are stored first: how files are split may change from one read to the next, and with it `id`."""
+    pieces = sized(pieces)
     files = sized(pieces.select("file").distinct())
-    numbered = texts.join(files, "file", "left_semi").withColumn("n", F.row_number().over(_in_file()))
+    folder = new_run_dir(spark, "archive_texts")
+    _cut_texts(spark, path).join(files, "file", "left_semi").write.parquet(folder)
+    texts = spark.read.schema("file string, split long, id long, value string").parquet(folder)
+    numbered = texts.join(sized(_splits(texts)), SPLIT).select("file", _number("id").alias("n"), "value")
     texts_of = F.sort_array(F.collect_list(F.struct("n", "value")))
     return (
         numbered.join(pieces, ["file", "n"])
