@@ -152,6 +152,19 @@ def test_archives_with_records_inside_payloads(spark, tmp_path):
             assert row.refers_to == "101" if page == 100 else bytes(row.payload) == raw
 
 
+def test_archives_of_no_pages_and_of_repeated_keys(spark, tmp_path):
+    columns = "page_id long, url string, html string"
+    same = "b" * 1500
+    for name, pages in (("none", []), ("repeated", [(7, "u", same), (7, "v", same), (3, "w", same), (None, "x", "c")])):
+        warc.write_archives(spark.createDataFrame(pages, columns), f"{tmp_path}/{name}")
+        for with_payload in (True, False):
+            read = warc.read_archives(spark, f"{tmp_path}/{name}", with_payload).collect()
+            found = sorted((row.url, row.key, row.record_type, row.refers_to or None) for row in read)
+            # Rows that share the largest key are all stored; a null key is written as an empty name.
+            assert found == ([("u", "7", "response", None), ("v", "7", "response", None), ("w", "3", "revisit", "7"),
+                              ("x", "", "response", None)] if pages else [])
+
+
 def test_license_notices():
     text = "Foo. Licensed under the Apache License, Version 1.1. bar Released under the MIT License. " + "All rights reserved. " * 300
     found = licenses.find_notices(text)
