@@ -1,6 +1,7 @@
 """The command line runs a named job and the full refresh."""
 
 from tripmart.__main__ import main
+from tripmart.sources.tables import TableStore
 
 
 def test_run_named_job(spark, data_root, scratch):
@@ -12,4 +13,4 @@ def test_run_named_job(spark, data_root, scratch):
 
 def test_refresh_command(spark, data_root, scratch):
     main(["refresh", "--input", f"{data_root}/sf0.001", "--root", f"{scratch}/tables"])
-    assert spark.read.parquet(f"{scratch}/tables/gold/hourly_metrics").count() > 0
+    assert TableStore(spark, f"{scratch}/tables").read("gold", "hourly_metrics").count() > 0
