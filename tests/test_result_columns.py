@@ -76,6 +76,8 @@ COLUMNS = {
     jobs.hourly_demand_forecast: "hour timestamp_ntz, total_trips bigint, predicted double",
     jobs.zone_hourly_balance: "hour timestamp_ntz, borough string, zone string, departures bigint, arrivals bigint, surplus bigint",
     jobs.zone_travel_times: "pickup_borough string, pickup_zone string, dropoff_borough string, dropoff_zone string, trips bigint, median_minutes double, p95_minutes double",
+    jobs.fastest_zone_routes: "pickup_borough string, pickup_zone string, dropoff_borough string, dropoff_zone string, minutes double, direct_minutes double, stops array<string>",
+    jobs.demand_cube: "pickup_borough string, pickup_zone string, day timestamp_ntz, hour_of_day int, place_level string, time_level string, trips bigint, total_fare double",
     jobs.daily_fleet_peak: "day timestamp_ntz, peak_trips bigint, peak_at timestamp_ntz",
     jobs.demand_anomalies: "hour timestamp_ntz, total_trips bigint, expected_trips bigint, kind string",
     jobs.idle_time_between_trips: "borough string, zone string, hour_of_day int, pickups bigint, served bigint, mean_idle_minutes double",

@@ -162,6 +162,33 @@ def zone_daily_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def demand_cube(silver: DataFrame) -> DataFrame:
+    """Trips and amount for every place, time and combination of both, with all subtotals.
+
+    Places are the city, boroughs and zones, as `place_level` says; times are the whole period, days, hours
+    of the day and single hours, as `time_level` says. The levels tell a subtotal from a zone without a name.
+    Trips are summed per zone and hour first, so the twelve groupings read few rows.
+    """
+    place, time = ["pickup_borough", "pickup_zone"], ["day", "hour_of_day"]
+    hours = silver.groupBy(*place, trunc_day(PICKUP).alias("day"), hour_of_day(PICKUP).alias("hour_of_day")).agg(
+        _trips().alias("trips"), F.sum("total_amount").alias("total_fare")
+    )
+    sets = [[*a, *b] for a in ([], place[:1], place) for b in ([], time[:1], time[1:], time)]
+
+    def summed(column: str) -> F.Column:
+        return F.grouping(column) == 1
+
+    place_level = F.when(summed("pickup_borough"), "city").when(summed("pickup_zone"), "borough").otherwise("zone")
+    time_level = (
+        F.when(summed("day") & summed("hour_of_day"), "period").when(summed("hour_of_day"), "day")
+        .when(summed("day"), "hour_of_day").otherwise("hour")
+    )
+    return hours.groupingSets(sets, *place, *time).agg(
+        place_level.alias("place_level"), time_level.alias("time_level"),
+        F.sum("trips").alias("trips"), F.sum("total_fare").alias("total_fare"),
+    )
+
+
 # Expected results as DuckDB SQL, over the silver, gold and series views.
 ZONE_HOURLY_METRICS_QUERY = """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, pickup_borough, pickup_zone,
@@ -262,3 +289,13 @@ SELECT CAST(CAST(tpep_pickup_datetime AS DATE) AS TIMESTAMP) AS day, pickup_boro
        count(*) AS total_trips, sum(total_amount) AS total_fare
 FROM silver_trips GROUP BY 1, 2, 3
 """
+
+DEMAND_CUBE_QUERY = """
+SELECT pickup_borough, pickup_zone, day, hour_of_day,
+       CASE grouping(pickup_borough, pickup_zone) WHEN 3 THEN 'city' WHEN 1 THEN 'borough' ELSE 'zone' END AS place_level,
+       CASE grouping(day, hour_of_day) WHEN 3 THEN 'period' WHEN 2 THEN 'hour_of_day' WHEN 1 THEN 'day' ELSE 'hour' END AS time_level,
+       count(*) AS trips, sum(total_amount) AS total_fare
+FROM (SELECT *, date_trunc('day', tpep_pickup_datetime) AS day,
+             CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day FROM silver_trips)
+GROUP BY ROLLUP (pickup_borough, pickup_zone), CUBE (day, hour_of_day)
+"""

@@ -131,6 +131,7 @@ ZONE_HOURLY_METRICS_SQL = with_views(BRONZE, A.ZONE_HOURLY_METRICS_QUERY)
 BOROUGH_HOURLY_METRICS_SQL = with_views(BRONZE, A.BOROUGH_HOURLY_METRICS_QUERY)
 BOROUGH_FLOWS_SQL = with_views(BRONZE, A.BOROUGH_FLOWS_QUERY)
 ZONE_FLOWS_SQL = with_views(BRONZE, A.ZONE_FLOWS_QUERY)
+DEMAND_CUBE_SQL = with_views(BRONZE, A.DEMAND_CUBE_QUERY)
 TOP_PICKUP_ZONES_SQL = with_views(BRONZE, A.TOP_PICKUP_ZONES_QUERY)
 BOROUGH_DAILY_SHARE_SQL = with_views(GOLD, A.BOROUGH_DAILY_SHARE_QUERY)
 BOROUGH_DAILY_MOVING_AVERAGE_SQL = with_views(GOLD, A.BOROUGH_DAILY_MOVING_AVERAGE_QUERY)

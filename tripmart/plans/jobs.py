@@ -28,6 +28,7 @@ from tripmart.plans import operations as O
 from tripmart.plans import quality as Q
 from tripmart.plans import quantiles as K
 from tripmart.plans import sharing as H
+from tripmart.plans import routes as T
 from tripmart.plans import silver as S
 from tripmart.plans import weather as W
 from tripmart.plans.refresh import refresh_layers, stored_observations
@@ -255,6 +256,10 @@ def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.zone_flows(_work(spark, data_dir).silver)
 
 
+def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.demand_cube(_work(spark, data_dir).silver)
+
+
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_pickup_zones(_work(spark, data_dir).silver)
 
@@ -309,6 +314,10 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.zone_travel_times(_work(spark, data_dir).zoned_trips)
 
 
+def fastest_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.fastest_zone_routes(_work(spark, data_dir).zoned_trips)
+
+
 def daily_fleet_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, data_dir)
     return O.daily_fleet_peak(work.zoned_trips, work.start, work.end)
