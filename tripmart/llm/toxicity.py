@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tripmart.llm.common import cut_lineage, fresh_name, labelled_sample
 
 LABELLED_ROWS = 20_000  # most labelled documents that the model is fitted on
-LEXICON_TERMS = 3_000  # most terms that are kept, the most significant ones
 STEM_LETTERS = 4
 NEAR = 5  # words between a term and a pronoun that refer to each other
 
@@ -79,7 +78,9 @@ def features(text: Column, lexicon: list[str]) -> Column:
 
 
 def learn_lexicon(sample: DataFrame, text_column: str) -> list[str]:
-    """Words and word beginnings that occur in toxic rows far more often than chance allows."""
+    """Words and word beginnings that occur in toxic rows far more often than chance allows.
+
+    All of them are kept; their number is bounded by that of the labelled rows, not of the corpus."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit(r"(\p{L}{3,})"), 1))
     stems = F.array_distinct(F.transform(words, lambda w: F.concat(F.substring(w, 1, STEM_LETTERS), F.lit("*"))))
     terms = sample.select("label", F.explode(F.concat(words, stems)).alias("term"))
@@ -92,7 +93,7 @@ def learn_lexicon(sample: DataFrame, text_column: str) -> list[str]:
         share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - base))
     ).otherwise(0)
     found = counted.withColumn("evidence", evidence).filter((share > 0.5) & (F.col("evidence") > 8))
-    return [row.term for row in found.orderBy(F.desc("evidence"), "term").limit(LEXICON_TERMS).collect()]
+    return [row.term for row in found.orderBy("term").select("term").collect()]
 
 
 @dataclass(frozen=True)
