@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tripmart.functions import parse_clock_text, trunc_day, trunc_hour, trunc_month
 from tripmart.operators.aggregates import percent_of_total
+from tripmart.operators.duplicates import duplicate_profile
 
 PATTERN = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$")
 
@@ -76,3 +77,11 @@ def test_small_projection_and_filter_operators(spark):
     assert [r.id for r in drop_incomplete(df).collect()] == [1]
     (first,) = df.where("id = 1").select(clock_timestamp("ts").alias("t")).collect()
     assert first.t == dt.datetime(2024, 1, 1, 5, 6, 7)
+
+
+def test_wide_rows_are_counted_by_their_digests(spark):
+    rows = [(1.0, None, "a"), (None, 1.0, "a"), (0.0, 1.0, None), (-0.0, 1.0, None), (float("nan"), 1.0, ""), (float("nan"), 1.0, "")]
+    found = duplicate_profile(spark.createDataFrame(rows, "x double, y double, note string"))
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("note" in line for line in shuffles)
+    assert tuple(found.first()) == (6, 4, 2, 2)
