@@ -121,3 +121,15 @@ def test_a_new_edition_replaces_only_changed_days(spark, data_root, scratch):
         assert_same(store.read(layer, name).select(*expected.columns).toPandas(), expected.toPandas())
     assert republish.take_in_edition(store, edition).isEmpty()
     assert files_by_day(store) == after and store.read("quality", "republished_days").count() == 2
+
+
+def test_editions_are_compared_by_digests_of_changed_days(spark):
+    columns = f"{PICKUP} timestamp_ntz, extra double, tolls double, note string"
+    # Made up for the test: a fee moves to the next column, and one copy of a record replaces another record.
+    old = [(T("2024-01-01 08:00:00"), 1.0, None, "a"), (T("2024-01-02 08:00:00"), 0.0, 2.0, None), (T("2024-01-03 08:00:00"), 1.0, 1.0, "b"),
+           (T("2024-01-03 08:00:00"), 1.0, 1.0, "c")]
+    new = [(T("2024-01-01 08:00:00"), None, 1.0, "a"), (T("2024-01-02 08:00:00"), -0.0, 2.0, None), *[old[2]] * 2]
+    changes = republish.changed_days(spark.createDataFrame(old, columns), spark.createDataFrame(new, columns))
+    shuffles = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("note" in line or "tolls" in line for line in shuffles)
+    assert sorted(map(tuple, changes.collect())) == [(T("2024-01-01"), 1, 1, 1, 1), (T("2024-01-03"), 2, 2, 1, 1)]
