@@ -66,6 +66,15 @@ def test_crowded_and_empty_queues_agree_with_a_plain_queue(spark, seed, spread):
     assert idle_rows(spark.createDataFrame([], ENDS)) == {}
 
 
+def test_a_crowded_hour_is_served_without_a_row_per_car(spark):
+    chance, hour = random.Random(4), T("2024-01-01 10:00:00")
+    ends = [hour + dt.timedelta(microseconds=chance.randrange(7_200_000_000)) for _ in range(20_000)]
+    rides = [(end, end + dt.timedelta(minutes=chance.randrange(1, 50)), "B", "x", "B", "x") for end in ends]
+    found = idle.idle_time_between_trips(spark.createDataFrame(rides, ENDS))
+    assert "sequence(" not in found._jdf.queryExecution().toString()
+    assert {tuple(row)[:3]: tuple(row)[3:] for row in found.collect()} == queue_by_hand(rides)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_idle_time_of_the_month(spark, data_root, scale):
     ends = [PICKUP, DROPOFF, "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]

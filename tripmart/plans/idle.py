@@ -9,12 +9,15 @@ moves it to `least(greatest(taken, gone) + asked, here)`.
 Such moves combine: whatever the state before an hour, the state after it is the state before plus all that
 asked, kept between the outcomes of the least and of the greatest possible state. So every hour of a place is
 worked out on its own, short summaries of the hours are chained, and no task holds all trips of a busy place.
+As cars wait for an hour at most, an hour needs no arrivals but its own and those of the hour before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,80 +25,105 @@ from tripmart.functions import hour_of_day, trunc_hour
 from tripmart.plans.operations import DAY_MICROS, DROPOFF, MINUTE_MICROS, PICKUP
 from tripmart.session import shared_dir
 
-PATIENCE = "INTERVAL 60 MINUTES"  # how long a car waits before it drives off
+PATIENCE = 60 * MINUTE_MICROS  # how long a car waits before it drives off: at most an hour
 PLACE = ["borough", "zone"]
 PLACE_HOUR = [*PLACE, "hour"]
+MOMENTS = ["at", "arrive", "asked"]
 
 
-def _moments(trips: DataFrame) -> DataFrame:
-    """Per place and instant: cars that arrive, passengers that ask, and cars whose patience ends."""
+def _hours(trips: DataFrame) -> DataFrame:
+    """Per place and hour its moments, in microseconds from the start of the hour, with the cars that arrive and
+    the passengers that ask then. Arrivals of the hour before come along, at negative times."""
 
-    def event(side: str, instant: Column, **counts: int) -> Column:
-        each = [F.lit(counts.get(name, 0)).alias(name) for name in ("arrive", "asked", "leave")]
-        return F.struct(F.col(f"{side}_borough").alias("borough"), F.col(f"{side}_zone").alias("zone"), instant.alias("instant"), *each)
+    def event(side: str, instant: str, later: int, arrive: int, asked: int) -> Column:
+        hour = trunc_hour(instant) + F.expr(f"INTERVAL {later} HOUR")
+        return F.struct(
+            F.col(f"{side}_borough").alias("borough"), F.col(f"{side}_zone").alias("zone"), hour.alias("hour"),
+            F.timestamp_diff("MICROSECOND", hour, F.col(instant)).alias("at"), F.lit(arrive).alias("arrive"), F.lit(asked).alias("asked"),
+        )
 
-    events = F.array(
-        event("dropoff", F.col(DROPOFF), arrive=1),
-        event("dropoff", F.col(DROPOFF) + F.expr(PATIENCE), leave=1),
-        event("pickup", F.col(PICKUP), asked=1),
-    )
+    events = F.array(event("dropoff", DROPOFF, 0, 1, 0), event("dropoff", DROPOFF, 1, 1, 0), event("pickup", PICKUP, 0, 0, 1))
     micros = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
     driven = trips.where((micros > 0) & (micros <= DAY_MICROS))
-    counts = [F.sum(name).alias(name) for name in ("arrive", "asked", "leave")]
-    return driven.select(F.inline(events)).where("zone IS NOT NULL").groupBy(*PLACE, "instant").agg(*counts)
-
-
-def _numbered(moments: DataFrame) -> DataFrame:
-    """Add the hour, `here` (the last car that has arrived) and `gone` (the last that had left before)."""
-    in_hour = Window.partitionBy(*PLACE_HOUR).orderBy("instant")
-    shared_dir(moments.sparkSession)
-    hourly = moments.withColumn("hour", trunc_hour("instant")).withColumns({
-        "here": F.sum("arrive").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)),
-        "gone": F.coalesce(F.sum("leave").over(in_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    }).checkpoint()
-    earlier = Window.partitionBy(*PLACE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hourly.groupBy(*PLACE_HOUR).agg(F.sum("arrive").alias("arrive"), F.sum("leave").alias("leave")).select(
-        *[F.col(c).alias(f"at_{c}") for c in PLACE_HOUR],
-        F.coalesce(F.sum("arrive").over(earlier), F.lit(0)).alias("here_before"),
-        F.coalesce(F.sum("leave").over(earlier), F.lit(0)).alias("gone_before"),
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in PLACE_HOUR]
-    return hourly.join(before, same).select(
-        *PLACE_HOUR, "instant", "arrive", "asked", "here_before",
-        (F.col("here") + F.col("here_before")).alias("here"), (F.col("gone") + F.col("gone_before")).alias("gone"),
+    # One shuffle by hour serves both groupings.
+    moments = driven.select(F.inline(events)).where("zone IS NOT NULL").repartition(*PLACE_HOUR).groupBy(*PLACE_HOUR, "at").agg(
+        F.sum("arrive").alias("arrive"), F.sum("asked").alias("asked"))
+    return moments.groupBy(*PLACE_HOUR).agg(
+        *[F.collect_list(name).alias(name) for name in MOMENTS],
+        F.sum(F.when(F.col("at") < 0, F.col("arrive")).otherwise(0)).alias("arrived_before"),
+        F.sum(F.when(F.col("at") >= 0, F.col("arrive")).otherwise(0)).alias("arrived"),
+        F.sum("asked").alias("pickups"),
     )
 
 
-def _serve(taken: Column, moment: Column) -> Column:
-    return F.least(F.greatest(taken, moment["gone"]) + moment["asked"], moment["here"])
+def _states(taken: int, asked: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """The state before every step, and that after the last."""
+    states = [taken]
+    for more, low, high in zip(asked.tolist(), least.tolist(), most.tolist()):
+        taken = min(max(taken + more, low), high)
+        states.append(taken)
+    return np.array(states)
 
 
-def _with_state(items: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Pairs of every item of an array and the state that the items before it lead to."""
-    states = F.aggregate(items, F.array(start), lambda so_far, item: F.concat(so_far, F.array(step(F.element_at(so_far, -1), item))))
-    return F.arrays_zip(F.col(items).alias("item"), F.slice(states, 1, F.size(items)).alias("taken"))
+class _Hour:
+    """An hour of a place. Its cars are numbered from the first arrival of the hour before."""
 
+    def __init__(self, at: np.ndarray, arrive: np.ndarray, asked: np.ndarray):
+        order = np.argsort(at)
+        at, arrive, asked = at[order], arrive[order], asked[order]
+        self.at, self.here = at, np.concatenate([[0], np.cumsum(arrive)])
+        self.arrivals = np.concatenate([[0], np.cumsum(arrive * at)])  # sum of the times at which cars arrived
+        calls = np.flatnonzero(asked)
+        self.called, self.asked, self.most = at[calls], asked[calls], self.here[calls + 1]
+        self.gone = self.here[np.searchsorted(at, self.called - PATIENCE)]
 
-def _served(numbered: DataFrame) -> DataFrame:
-    """One row per passenger that finds a car: place, instant of the pickup and number of the car."""
-    none = F.lit(0).cast("bigint")
-    hours = numbered.where("asked > 0").groupBy(*PLACE_HOUR).agg(
-        F.sort_array(F.collect_list(F.struct("instant", "asked", "gone", "here"))).alias("moments"),
-        F.sum("asked").alias("asked"),
-        F.first("here_before").alias("here_before"),
-    )
-    summaries = hours.select(
-        *PLACE_HOUR, "asked",
-        F.aggregate("moments", none, _serve).alias("least"),
-        F.aggregate("moments", F.col("here_before"), _serve).alias("most"),
+    def states(self, taken: int) -> np.ndarray:
+        return _states(taken, self.asked, self.gone + self.asked, self.most)
+
+    def _arrivals_up_to(self, car: np.ndarray) -> np.ndarray:
+        last = np.maximum(np.searchsorted(self.here, car) - 1, 0)  # the moment at which the car arrived
+        return self.arrivals[last] + (car - self.here[last]) * self.at[last]
+
+    def waits(self, taken: int) -> tuple[int, int]:
+        """How many pickups find a car, and how long these cars had waited together."""
+        states = self.states(taken)
+        before, after = np.maximum(states[:-1], self.gone), states[1:]
+        waited = (after - before) * self.called - self._arrivals_up_to(after) + self._arrivals_up_to(before)
+        return int((after - before).sum()), int(waited.sum())
+
+
+def _outcomes(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """The states after an hour that the least and the greatest possible state before it lead to."""
+    for at, arrive, asked, arrived_before in batches:
+        hours = [(_Hour(*moments), start) for *moments, start in zip(at, arrive, asked, arrived_before)]
+        yield pd.DataFrame([(hour.states(0)[-1], hour.states(start)[-1]) for hour, start in hours], columns=["least", "most"])
+
+
+def _chained(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    """The states before the hours of a place, which are given in order."""
+    for asked, least, most in batches:
+        yield pd.Series([_states(0, *hours)[:-1] for hours in zip(asked, least, most)], dtype=object)
+
+
+def _waits(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    for at, arrive, asked, taken in batches:
+        rows = [_Hour(*moments).waits(start) for *moments, start in zip(at, arrive, asked, taken)]
+        yield pd.DataFrame(rows, columns=["served", "micros"])
+
+
+def _starts(hours: DataFrame) -> DataFrame:
+    """Per place and hour with pickups the state before it, in the hour's own numbers."""
+    earlier = Window.partitionBy(*PLACE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    # Cars that arrived before the hour before: the hour's numbers start behind them.
+    first = F.coalesce(F.sum("arrived").over(earlier), F.lit(0)) - F.col("arrived_before")
+    numbered = hours.select(*PLACE_HOUR, "pickups", "least", "most", first.alias("first")).where("pickups > 0")
+    steps = F.struct("hour", "first", "pickups", (F.col("least") + F.col("first")).alias("least"), (F.col("most") + F.col("first")).alias("most"))
+    places = numbered.groupBy(*PLACE).agg(F.sort_array(F.collect_list(steps)).alias("hours"))
+    states = places.withColumn("taken", F.pandas_udf(_chained, "array<bigint>")("hours.pickups", "hours.least", "hours.most"))
+    return states.select(*PLACE, F.inline(F.arrays_zip("hours", "taken"))).select(
+        *[F.col(c).alias(f"at_{c}") for c in PLACE], F.col("hours.hour").alias("at_hour"),
+        F.greatest(F.col("taken") - F.col("hours.first"), F.lit(0)).alias("taken"),
     )
-    chained = summaries.groupBy(*PLACE).agg(F.sort_array(F.collect_list(F.struct("hour", "asked", "least", "most"))).alias("hours"))
-    starts = chained.select(*PLACE, F.inline(_with_state(
-        "hours", none, lambda taken, hour: F.least(F.greatest(taken + hour["asked"], hour["least"]), hour["most"])
-    ))).select(*PLACE, "item.hour", F.col("taken").alias("start"))
-    moments = hours.join(starts, PLACE_HOUR).select(*PLACE, F.inline(_with_state("moments", F.col("start"), _serve)))
-    first, last = F.greatest("taken", "item.gone") + 1, _serve(F.col("taken"), F.col("item"))
-    return moments.where(last >= first).select(*PLACE, F.col("item.instant").alias("picked_up"), F.explode(F.sequence(first, last)).alias("car"))
 
 
 def idle_time_between_trips(trips: DataFrame) -> DataFrame:
@@ -103,15 +131,12 @@ def idle_time_between_trips(trips: DataFrame) -> DataFrame:
 
     Durations of zero or less and of over a day are meter faults and left out, as are places without a
     zone name. The mean is NULL where no pickup found a car."""
-    numbered = _numbered(_moments(trips))
-    cars = numbered.where("arrive > 0").select(
-        *PLACE, F.col("instant").alias("arrived"), F.explode(F.sequence(F.col("here") - F.col("arrive") + 1, F.col("here"))).alias("car")
-    )
-    waits = _served(numbered).join(cars, [*PLACE, "car"]).groupBy(*PLACE, hour_of_day("picked_up").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("served"), F.sum(F.timestamp_diff("MICROSECOND", F.col("arrived"), F.col("picked_up"))).alias("micros")
-    )
-    pickups = numbered.where("asked > 0").groupBy(*PLACE, hour_of_day("hour").alias("hour_of_day")).agg(F.sum("asked").alias("pickups"))
-    return pickups.join(waits, [*PLACE, "hour_of_day"], "left").select(
-        *PLACE, "hour_of_day", "pickups", F.coalesce("served", F.lit(0)).alias("served"),
-        (F.col("micros") / F.col("served") / MINUTE_MICROS).alias("mean_idle_minutes"),
-    )
+    shared_dir(trips.sparkSession)
+    outcomes = F.pandas_udf(_outcomes, "least bigint, most bigint")
+    hours = _hours(trips).withColumn("outcomes", outcomes(*MOMENTS, "arrived_before")).select("*", "outcomes.*").checkpoint()
+    same = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in PLACE_HOUR]
+    waited = F.pandas_udf(_waits, "served bigint, micros bigint")(*MOMENTS, "taken")
+    waits = hours.where("pickups > 0").join(_starts(hours), same).withColumn("waits", waited)
+    return waits.groupBy(*PLACE, hour_of_day("hour").alias("hour_of_day")).agg(
+        F.sum("pickups").alias("pickups"), F.sum("waits.served").alias("served"), F.sum("waits.micros").alias("micros"),
+    ).select(*PLACE, "hour_of_day", "pickups", "served", F.when(F.col("served") > 0, F.col("micros") / F.col("served") / MINUTE_MICROS).alias("mean_idle_minutes"))
